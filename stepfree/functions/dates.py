@@ -21,13 +21,13 @@ FILE_PERIOD = r"([0-9]{4})_(S[12]|T[1-4])_NB_FER"
 def iso_day(col: Column | str) -> Column:
     """Date for a real ``YYYY-MM-DD`` text, else null."""
     c = as_col(col)
-    return F.when(c.rlike(ISO_DAY), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DAY), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def dmy_day(col: Column | str) -> Column:
     """Date for a real ``DD/MM/YYYY`` text, else null."""
     c = as_col(col)
-    return F.when(c.rlike(DMY_DAY), F.try_to_date(c, F.lit("dd/MM/yyyy")))
+    return F.when(c.rlike(DMY_DAY), F.try_to_date(c, "dd/MM/yyyy"))
 
 
 def parse_day(col: Column | str) -> Column:

@@ -112,20 +112,26 @@ class GoldRun:
     reports: list[LayerReport]
 
 
-def run_gold_job(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> GoldRun:
-    """Job: read the inputs, replace the Silver and Gold layers, report both."""
-    inputs = Inputs.read(spark, data_dir)
+def write_silver_and_gold(
+    spark: SparkSession, inputs: Inputs, data_dir: str, period: str = DEFAULT_PERIOD, label: str = ""
+) -> GoldRun:
+    """Replace the Silver and Gold layers built from ``inputs`` and report both."""
     silver_report = write_layer(
         silver_plan(inputs.taps, inputs.areas, inputs.ratings, period),
-        layer_path(spark, data_dir, "silver", period),
+        layer_path(spark, data_dir, "silver", label, period),
         "silver",
     )
     gold_report = write_layer(
-        gold_plan(inputs, period), layer_path(spark, data_dir, "gold", period), "gold"
+        gold_plan(inputs, period), layer_path(spark, data_dir, "gold", label, period), "gold"
     )
     return GoldRun(spark.read.parquet(gold_report.path), [silver_report, gold_report])
 
 
+def run_gold_job(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> GoldRun:
+    """Job: read the inputs, replace the Silver and Gold layers, report both."""
+    return write_silver_and_gold(spark, Inputs.read(spark, data_dir), data_dir, period)
+
+
 def build_gold(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Flagship job: rank stations and write Silver and Gold; returns the written Gold."""
     return run_gold_job(spark, data_dir, period).gold
