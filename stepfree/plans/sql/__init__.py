@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what several queries return.
 
-Each file is named for what it computes. Files starting with ``, name AS``
-continue the shared ``clean_inputs.sql`` prelude.
+Each query file is named for what it computes and runs over views named
+after the input tables. A first line ``-- needs: a b`` puts the shared
+fragments ``a.sql`` and ``b.sql`` (common table expressions) in front of it.
 """
 
 from __future__ import annotations
@@ -9,11 +10,15 @@ from __future__ import annotations
 from importlib import resources
 
 
+def _text(name: str) -> str:
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+
+
 def load(name: str) -> str:
-    """Text of ``<name>.sql``; continuation files get the shared prelude prepended."""
-    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
-    body = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
-    if body.lstrip().startswith(","):
-        prelude = resources.files(__name__).joinpath("clean_inputs.sql").read_text()
-        return prelude + "\n" + body
-    return text
+    """Full SQL text of ``<name>.sql`` with the fragments it needs in front."""
+    text = _text(name)
+    first = text.splitlines()[0] if text else ""
+    if not first.startswith("-- needs:"):
+        return text
+    parts = [_text(fragment) for fragment in first[len("-- needs:"):].split()]
+    return "\n".join(parts + [text])
