@@ -80,13 +80,8 @@ class ResumeRun:
     skipped: int
 
 
-def resume_archive_ingest(spark: SparkSession, landed: DataFrame, bronze_path: str, log_path: str) -> ResumeRun:
-    """Ingest archives, skipping members the commit log shows as complete.
-
-    Members without a log entry (never written, or cut off part-way) are
-    rewritten whole: dynamic overwrite replaces any partial files of their
-    partition. Their log entries are appended only after the write commits.
-    """
+def pending_members(spark: SparkSession, landed: DataFrame, log_path: str) -> tuple[DataFrame, DataFrame]:
+    """(winning members, members still to write): winners without a matching log entry."""
     winners = archives.winning_members(archives.list_tap_members(landed)).withColumn(
         "src_file", bronze_key("member")
     )
@@ -95,23 +90,43 @@ def resume_archive_ingest(spark: SparkSession, landed: DataFrame, bronze_path: s
         done.select("src_file", "path", "modificationTime"),
         ["src_file", "path", "modificationTime"],
         "left_anti",
-    ).cache()
+    )
+    return winners, todo
+
+
+def commit_members(spark: SparkSession, landed: DataFrame, todo: DataFrame, bronze_path: str, log_path: str) -> None:
+    """Write the Bronze datasets of ``todo`` members whole, then log them as complete.
+
+    Dynamic overwrite replaces any partial files left in their partitions. The
+    log entries are appended only after the write has committed.
+    """
+    rows = archives.scan_tap_rows(landed, members=todo.select("path", "member")).select(
+        bronze_key("member").alias("src_file"), "src_row", *TAP_FIELDS
+    )
+    write_bronze(rows, bronze_path)
+    written = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path).join(
+        todo.select("src_file"), "src_file", "left_semi"
+    )
+    counts = written.groupBy("src_file").agg(F.count(F.lit(1)).alias("n_rows"))
+    entries = todo.join(counts, "src_file", "left").select(
+        "src_file", "member", "path", "modificationTime",
+        F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+    )
+    entries.write.mode("append").parquet(log_path)
+
+
+def resume_archive_ingest(spark: SparkSession, landed: DataFrame, bronze_path: str, log_path: str) -> ResumeRun:
+    """Ingest archives, skipping members the commit log shows as complete.
+
+    Members without a log entry (never written, or cut off part-way) are
+    rewritten whole; members already logged are not read again.
+    """
+    winners, todo = pending_members(spark, landed, log_path)
+    todo = todo.cache()
     n_todo = todo.count()
     n_skip = winners.count() - n_todo
     if n_todo:
-        rows = archives.scan_tap_rows(landed, members=todo.select("path", "member")).select(
-            bronze_key("member").alias("src_file"), "src_row", *TAP_FIELDS
-        )
-        write_bronze(rows, bronze_path)
-        written = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path).join(
-            todo.select("src_file"), "src_file", "left_semi"
-        )
-        counts = written.groupBy("src_file").agg(F.count(F.lit(1)).alias("n_rows"))
-        entries = todo.join(counts, "src_file", "left").select(
-            "src_file", "member", "path", "modificationTime",
-            F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
-        )
-        entries.write.mode("append").parquet(log_path)
+        commit_members(spark, landed, todo, bronze_path, log_path)
     todo.unpersist()
     keys = winners.select("src_file")
     bronze = read_bronze(spark, bronze_path).join(keys, "src_file", "left_semi")

@@ -18,16 +18,21 @@ from pyspark.sql.types import StructType
 from stepfree.session import checkpoint_root, dataset_label, lake_root
 
 
+# Session setting: most new files one micro-batch takes (unset: all available).
+MAX_FILES_CONF = "spark.stepfree.stream.maxFilesPerTrigger"
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` found in ``data_dir``.
 
-    Files matching ``<name>.parquet`` or ``<name>-*.parquet`` are picked up as
-    they land; the schema is taken from the files present at start.
+    Files named ``<name>.parquet`` or ``<name>-<anything>.parquet`` are picked
+    up as they land; the schema is taken from the files present at start.
     """
     folder = data_dir.rstrip("/")
     pattern = f"{name}{{,-*}}.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    max_files = max_files or int(spark.conf.get(MAX_FILES_CONF, "0"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
