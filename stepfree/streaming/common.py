@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stepfree.session import checkpoint_root, dataset_label, lake_root
+from stepfree.session import dataset_label, lake_root
 
 
 # Session setting: most new files one micro-batch takes (unset: all available).
@@ -39,12 +39,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
 
 
 def stream_folders(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
-    """(checkpoint folder, output folder) of a streaming job over one input folder."""
-    label = dataset_label(data_dir)
-    return (
-        f"{checkpoint_root(spark)}/streams/{label}/{job}",
-        f"{lake_root(spark)}/{label}/streams/{job}",
-    )
+    """(checkpoint folder, output folder) of a streaming job over one input folder.
+
+    The checkpoint lives inside the output folder, so progress and output
+    always move together: a restart never skips rows whose output is missing.
+    """
+    out = f"{lake_root(spark)}/{dataset_label(data_dir)}/streams/{job}"
+    return f"{out}/_checkpoint", out
 
 
 def run_to_end(

@@ -224,6 +224,7 @@ def stream_dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     files (partition pruning on ``src_file``), then appended.
     """
     checkpoint, out = stream_folders(spark, data_dir, "dedup_rows")
+    out = f"{out}/rows"
     stream = stream_table(spark, data_dir, tables.TAP_COUNTS)
     columns = stream.columns
     schema = stream.schema
