@@ -164,24 +164,31 @@ def station_worst_level(spark: SparkSession, data_dir: str, period: str = DEFAUL
     )
 
 
-def silver_first_rows(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """First Silver row per (station, day, category), tap columns only."""
-    inputs = Inputs.read(spark, data_dir)
-    return dedup_keep_first(silver_plan(inputs.taps, inputs.areas, inputs.ratings, period))
+def rated_station_taps(inputs: Inputs, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Clean tap rows of stations that have at least one rated, wanted-type area.
 
-
-def silver_station_totals(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Total taps per Silver station after the first-row dedup.
-
-    Same rows as summing the deduplicated Silver, computed without the fan-out:
-    taps are restricted to stations that have a rated area, then reduced.
+    These are exactly the tap rows that appear in Silver (each once per rated
+    area), obtained with a broadcast semi-join instead of the fan-out.
     """
-    inputs = Inputs.read(spark, data_dir)
     stations = broadcast_if_bounded(
         rated_bridge(inputs.areas, inputs.ratings).select(F.col("zdcid").alias("ID_ZDC")).distinct()
     )
-    clean = clean_tap_counts(inputs.taps, period).join(stations, "ID_ZDC", "left_semi")
-    return first_row_totals(clean)
+    return clean_tap_counts(inputs.taps, period).join(stations, "ID_ZDC", "left_semi")
+
+
+def silver_first_rows(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """First Silver row per (station, day, category), tap columns only.
+
+    Every copy of a tap row in Silver carries the same tap values, so the
+    first Silver row of a key is the first clean tap row of that key among
+    stations present in Silver; no fan-out is built.
+    """
+    return dedup_keep_first(rated_station_taps(Inputs.read(spark, data_dir), period))
+
+
+def silver_station_totals(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Total taps per Silver station after the first-row dedup, without the fan-out."""
+    return first_row_totals(rated_station_taps(Inputs.read(spark, data_dir), period))
 
 
 def rank_shift_between_periods(

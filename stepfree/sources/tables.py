@@ -50,8 +50,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give an under-split scan at least one partition per core.
+
+    A large table stored as a few big row groups is read by a few tasks, and
+    every narrow step above the scan (parsing, the broadcast fan-out join,
+    the layer write) would run in those tasks only. Such a scan is spread
+    round-robin over the session's default parallelism. A scan that already
+    has enough splits, as any large input has, is returned unchanged; filters
+    and column pruning still reach the scan below the repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def tap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, TAP_COUNTS)
+    return spread(read_table(spark, data_dir, TAP_COUNTS))
 
 
 def stop_areas(spark: SparkSession, data_dir: str) -> DataFrame:
