@@ -87,6 +87,18 @@ def rank_stations(worst: DataFrame, totals: DataFrame) -> DataFrame:
     return row_rank(joined, "rank_priorite", priority_order()).select(*GOLD_COLUMNS)
 
 
+def ranked_inputs(inputs: Inputs, period: str = DEFAULT_PERIOD, types: Sequence[str] = WANTED_TYPES):
+    """(worst level per station, clean tap rows of those stations).
+
+    The station list comes from the small areas-to-ratings bridge and is
+    broadcast after a bounded count, so the semi-join never shuffles taps.
+    """
+    worst = worst_level(rated_bridge(inputs.areas, inputs.ratings, types))
+    ranked_ids = broadcast_if_bounded(worst.select("ID_ZDC"))
+    clean = clean_tap_counts(inputs.taps, period).join(ranked_ids, "ID_ZDC", "left_semi")
+    return worst, clean
+
+
 def gold_plan(
     inputs: Inputs,
     period: str = DEFAULT_PERIOD,
@@ -99,9 +111,7 @@ def gold_plan(
     row of each (day, category) counts. ``complete=True`` counts every
     distinct tap row once.
     """
-    worst = worst_level(rated_bridge(inputs.areas, inputs.ratings, types))
-    ranked_ids = broadcast_if_bounded(worst.select("ID_ZDC"))
-    clean = clean_tap_counts(inputs.taps, period).join(ranked_ids, "ID_ZDC", "left_semi")
+    worst, clean = ranked_inputs(inputs, period, types)
     totals = every_row_totals(clean) if complete else first_row_totals(clean)
     return rank_stations(worst, totals)
 
@@ -265,11 +275,9 @@ def station_network(clean_taps: DataFrame) -> DataFrame:
 
 def rank_within_network(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Priority ranking restarted within each station's main network."""
-    inputs = Inputs.read(spark, data_dir)
-    gold = gold_plan(inputs, period)
-    network = station_network(clean_tap_counts(inputs.taps, period).join(
-        broadcast_if_bounded(gold.select("ID_ZDC")), "ID_ZDC", "left_semi"))
-    joined = gold.join(network, "ID_ZDC", "left")
+    worst, clean = ranked_inputs(Inputs.read(spark, data_dir), period)
+    gold = rank_stations(worst, first_row_totals(clean))
+    joined = gold.join(station_network(clean), "ID_ZDC", "left")
     ranked = row_rank(joined, "network_rank", priority_order(), ["network"])
     return ranked.select(
         "network", "network_rank", "ID_ZDC", "score_pmr", "total_validations", "rank_priorite"

@@ -54,11 +54,13 @@ def spread(df: DataFrame) -> DataFrame:
     """Give an under-split scan at least one partition per core.
 
     A large table stored as a few big row groups is read by a few tasks, and
-    every narrow step above the scan (parsing, the broadcast fan-out join,
-    the layer write) would run in those tasks only. Such a scan is spread
-    round-robin over the session's default parallelism. A scan that already
-    has enough splits, as any large input has, is returned unchanged; filters
-    and column pruning still reach the scan below the repartition.
+    every narrow step above the scan (the broadcast fan-out join, a layer
+    write) would run in those tasks only. Such a scan is spread round-robin
+    over the session's default parallelism. A scan that already has enough
+    splits, as any large input has, is returned unchanged; filters and column
+    pruning still reach the scan below the repartition. Parsing days and
+    numbers is the main per-row cost of most jobs, so even jobs that
+    aggregate right away gain from it on such inputs.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
@@ -67,6 +69,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def tap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze tap rows, spread over the cores when stored in too few splits."""
     return spread(read_table(spark, data_dir, TAP_COUNTS))
 
 
