@@ -79,9 +79,10 @@ def first_by_position(
 ) -> DataFrame:
     """Per key, the values of the row with the smallest (or largest) position.
 
-    A hash aggregate with map-side partial aggregation: each task keeps one
-    candidate per key before the shuffle, so a hot key costs no more than a
-    cold one. Null keys group together.
+    An aggregation with map-side partial aggregation: each task keeps one
+    candidate per key before the shuffle, so a hot key or a pile of copies
+    costs no more than a cold key. The struct payload makes Spark choose its
+    sort-based aggregate, which spills gracefully. Null keys group together.
     """
     pos = F.struct(*[F.col(c) for c in order])
     payload = F.struct(*[F.col(c) for c in list(order) + list(values)])
@@ -156,10 +157,10 @@ def known_station_ids(areas: DataFrame) -> DataFrame:
 def anti_join_orphans(period_taps: DataFrame, areas: DataFrame) -> DataFrame:
     """Tap rows whose station id is null or matches no stop area's station id.
 
-    A left anti join keeps null ids (they match nothing), as the reference's
-    membership test does.
+    A left anti join keeps rows with a null id, since a null matches nothing,
+    so missing and unknown ids are counted together.
     """
-    known = known_station_ids(areas)
+    known = broadcast_if_bounded(known_station_ids(areas))
     return period_taps.join(
         known, period_taps["ID_ZDC"] == known["station_num"], "left_anti"
     ).select("src_file", "src_row", "JOUR", "ID_ZDC", "CODE_STIF_ARRET", "NB_VALD")

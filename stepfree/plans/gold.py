@@ -107,8 +107,8 @@ def gold_plan(
 ) -> DataFrame:
     """The priority ranking as a lazy plan.
 
-    ``complete=False`` follows the reference rule: per station, only the first
-    row of each (day, category) counts. ``complete=True`` counts every
+    ``complete=False`` is the ranking rule: per station, only the first row of
+    each (day, category) counts. ``complete=True`` counts every
     distinct tap row once.
     """
     worst, clean = ranked_inputs(inputs, period, types)
@@ -131,9 +131,8 @@ def write_silver_and_gold(
         layer_path(spark, data_dir, "silver", label, period),
         "silver",
     )
-    gold_report = write_layer(
-        gold_plan(inputs, period), layer_path(spark, data_dir, "gold", label, period), "gold"
-    )
+    ordered = gold_plan(inputs, period).orderBy("rank_priorite")
+    gold_report = write_layer(ordered, layer_path(spark, data_dir, "gold", label, period), "gold")
     return GoldRun(spark.read.parquet(gold_report.path), [silver_report, gold_report])
 
 

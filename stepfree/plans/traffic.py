@@ -4,10 +4,10 @@ Counted rows: clean period tap rows with a real day. For each (station, stop
 code, category, day) only the row with the greatest source position counts,
 so a later correction replaces an earlier count and exact repeats count once.
 
-Plan shape: the rows are hash-partitioned once by (station, day). Both the
-correction dedup (finer key) and the daily sum (same key) reuse that
-partitioning, so the whole daily table costs a single shuffle; the hot
-station is spread over its days.
+Plan shape: the correction dedup groups by the fine key (station, stop
+code, category, day) with a partial aggregation in every task before the
+shuffle, so repeated copies or a hot key collapse where they are read; the
+daily sums then group the much smaller per-key rows.
 """
 
 from __future__ import annotations
@@ -22,13 +22,12 @@ from stepfree.sources import tables
 
 
 def counted_rows(taps: DataFrame, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Latest row per (station, stop code, category, day), clustered by (station, day)."""
+    """Latest row per (station, stop code, category, day) among clean rows with a real day."""
     clean = clean_tap_counts(taps, period).withColumn("day", parse_day("JOUR")).where(
         F.col("day").isNotNull()
     )
-    clustered = clean.repartition("ID_ZDC", "day")
     return first_by_position(
-        clustered, ["ID_ZDC", "day", "CODE_STIF_ARRET", "CATEGORIE_TITRE"], ["NB_VALD"], last=True
+        clean, ["ID_ZDC", "day", "CODE_STIF_ARRET", "CATEGORIE_TITRE"], ["NB_VALD"], last=True
     )
 
 

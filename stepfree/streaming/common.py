@@ -18,6 +18,10 @@ from pyspark.sql.types import StructType
 from stepfree.session import dataset_label, lake_root
 
 
+# Layout version of stream outputs and state; a change of state schema gets a
+# new version so an old checkpoint is never resumed with an incompatible state.
+STREAM_LAYOUT = "v2"
+
 # Session setting: most new files one micro-batch takes (unset: all available).
 MAX_FILES_CONF = "spark.stepfree.stream.maxFilesPerTrigger"
 
@@ -44,7 +48,7 @@ def stream_folders(spark: SparkSession, data_dir: str, job: str) -> tuple[str, s
     The checkpoint lives inside the output folder, so progress and output
     always move together: a restart never skips rows whose output is missing.
     """
-    out = f"{lake_root(spark)}/{dataset_label(data_dir)}/streams/{job}"
+    out = f"{lake_root(spark)}/{dataset_label(data_dir)}/streams/{job}/{STREAM_LAYOUT}"
     return f"{out}/_checkpoint", out
 
 

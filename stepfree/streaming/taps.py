@@ -50,54 +50,62 @@ def _texts(values) -> list:
     return [None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v) for v in values]
 
 
-def _first_rows_per_key(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per station: keep the first row of each (day, category); emit the station's total."""
-    frames = []
-    if state.exists:
-        jour, cat, file, row, val = state.get
-        frames.append(pd.DataFrame({"JOUR": jour, "CATEGORIE_TITRE": cat, "src_file": file, "src_row": row, "NB_VALD": val}))
-    for pdf in batches:
-        frames.append(pdf[["JOUR", "CATEGORIE_TITRE", "src_file", "src_row", "NB_VALD"]])
-    rows = pd.concat(frames, ignore_index=True)
-    rows["NB_VALD"] = rows["NB_VALD"].astype("float64")
-    firsts = rows.sort_values(["src_file", "src_row"], kind="mergesort").drop_duplicates(
-        ["JOUR", "CATEGORIE_TITRE"], keep="first"
-    )
+def _reduce_chunks(frames, key_cols: list[str], keep: str) -> pd.DataFrame:
+    """Fold input chunks into one row per key, keeping the first or last by position.
+
+    Each chunk is reduced before it is merged, so memory holds the keys seen
+    so far plus one chunk, however many rows a hot group brings.
+    """
+    kept = None
+    for frame in frames:
+        frame = frame.astype({"NB_VALD": "float64"})
+        merged = frame if kept is None else pd.concat([kept, frame], ignore_index=True)
+        kept = merged.sort_values(["src_file", "src_row"], kind="mergesort").drop_duplicates(
+            key_cols, keep=keep
+        )
+    if kept is None:
+        return pd.DataFrame({c: [] for c in [*key_cols, "src_file", "src_row", "NB_VALD"]})
+    return kept
+
+
+def _state_frame(state: GroupState, key_cols: list[str]) -> list[pd.DataFrame]:
+    if not state.exists:
+        return []
+    a, b, file, row, val = state.get
+    return [pd.DataFrame({key_cols[0]: a, key_cols[1]: b, "src_file": file, "src_row": row, "NB_VALD": val})]
+
+
+def _save_state(state: GroupState, kept: pd.DataFrame, key_cols: list[str]) -> None:
     state.update(
         (
-            _texts(firsts["JOUR"]),
-            _texts(firsts["CATEGORIE_TITRE"]),
-            _texts(firsts["src_file"]),
-            [int(r) for r in firsts["src_row"]],
-            _doubles(firsts["NB_VALD"]),
+            _texts(kept[key_cols[0]]),
+            _texts(kept[key_cols[1]]),
+            _texts(kept["src_file"]),
+            [int(r) for r in kept["src_row"]],
+            _doubles(kept["NB_VALD"]),
         )
     )
+
+
+FIRST_KEYS = ["JOUR", "CATEGORIE_TITRE"]
+LATEST_KEYS = ["CODE_STIF_ARRET", "CATEGORIE_TITRE"]
+_ROW_COLS = ["src_file", "src_row", "NB_VALD"]
+
+
+def _first_rows_per_key(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per station: keep the first row of each (day, category); emit the station's total."""
+    chunks = (pdf[FIRST_KEYS + _ROW_COLS] for pdf in batches)
+    firsts = _reduce_chunks([*_state_frame(state, FIRST_KEYS), *chunks], FIRST_KEYS, "first")
+    _save_state(state, firsts, FIRST_KEYS)
     total = float(firsts["NB_VALD"].sum(skipna=True))
     yield pd.DataFrame({"ID_ZDC": [int(key[0])], "total_validations": [total], "n_keys": [len(firsts)]})
 
 
 def _latest_rows_per_key(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per (station, day): keep the latest row of each (stop code, category); emit the day's totals."""
-    frames = []
-    if state.exists:
-        code, cat, file, row, val = state.get
-        frames.append(pd.DataFrame({"CODE_STIF_ARRET": code, "CATEGORIE_TITRE": cat, "src_file": file, "src_row": row, "NB_VALD": val}))
-    for pdf in batches:
-        frames.append(pdf[["CODE_STIF_ARRET", "CATEGORIE_TITRE", "src_file", "src_row", "NB_VALD"]])
-    rows = pd.concat(frames, ignore_index=True)
-    rows["NB_VALD"] = rows["NB_VALD"].astype("float64")
-    latest = rows.sort_values(["src_file", "src_row"], kind="mergesort").drop_duplicates(
-        ["CODE_STIF_ARRET", "CATEGORIE_TITRE"], keep="last"
-    )
-    state.update(
-        (
-            _texts(latest["CODE_STIF_ARRET"]),
-            _texts(latest["CATEGORIE_TITRE"]),
-            _texts(latest["src_file"]),
-            [int(r) for r in latest["src_row"]],
-            _doubles(latest["NB_VALD"]),
-        )
-    )
+    chunks = (pdf[LATEST_KEYS + _ROW_COLS] for pdf in batches)
+    latest = _reduce_chunks([*_state_frame(state, LATEST_KEYS), *chunks], LATEST_KEYS, "last")
+    _save_state(state, latest, LATEST_KEYS)
     measure = latest["NB_VALD"]
     yield pd.DataFrame(
         {
