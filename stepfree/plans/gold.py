@@ -313,3 +313,27 @@ def unrated_busy_stations(spark: SparkSession, data_dir: str, period: str = DEFA
     clean = clean_tap_counts(inputs.taps, period).join(stations.select("ID_ZDC"), "ID_ZDC", "left_semi")
     totals = first_row_totals(clean)
     return totals.join(stations, "ID_ZDC").select("ID_ZDC", "total_validations", "n_areas", "n_rated")
+
+
+def rank_sensitivity(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """How far each station moves when every tap row counts instead of the first per day and category.
+
+    Both rankings share the worst-level table and the ranked-station tap rows;
+    only the total differs. ``rank_change`` is positive when the complete
+    count moves the station up.
+    """
+    worst, clean = ranked_inputs(Inputs.read(spark, data_dir), period)
+    first = rank_stations(worst, first_row_totals(clean)).select(
+        "ID_ZDC", "score_pmr", F.col("total_validations").alias("total_first_rows"),
+        F.col("rank_priorite").alias("rank_first_rows"),
+    )
+    complete = rank_stations(worst, every_row_totals(clean)).select(
+        "ID_ZDC", F.col("total_validations").alias("total_all_rows"),
+        F.col("rank_priorite").alias("rank_all_rows"),
+    )
+    return first.join(complete, "ID_ZDC").select(
+        "ID_ZDC", "score_pmr", "total_first_rows", "total_all_rows",
+        (F.col("total_all_rows") - F.col("total_first_rows")).alias("uncounted_taps"),
+        "rank_first_rows", "rank_all_rows",
+        (F.col("rank_first_rows") - F.col("rank_all_rows")).alias("rank_change"),
+    )

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from stepfree.functions.dates import day_format, file_period_bounds, parse_day
 from stepfree.functions.numbers import is_bad_number, is_integral, lenient_number, strict_integer
 from stepfree.functions.text import last_token
-from stepfree.operators.cleaning import DEFAULT_PERIOD, clean_tap_counts, period_rows
+from stepfree.operators.cleaning import (
+    DEFAULT_PERIOD,
+    clean_ratings,
+    clean_stop_areas,
+    clean_tap_counts,
+    period_rows,
+)
 from stepfree.operators.relational import broadcast_if_bounded, sum_or_zero
 from stepfree.plans.layout import layer_path
 from stepfree.sources import tables
@@ -232,3 +238,30 @@ def validate_tap_rows(spark: SparkSession, data_dir: str, period: str = DEFAULT_
     """Verdict per period tap row after writing the clean and quarantine tables."""
     run = run_validation(spark, data_dir, period)
     return run.verdicts.select("src_file", "src_row", "valid", "reason")
+
+
+def station_rating_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and wanted area type: areas with a level, with only null levels, or unrated.
+
+    Shows where missing ratings keep a station out of the ranking or let an
+    unrepresentative area decide its worst level.
+    """
+    areas = clean_stop_areas(tables.stop_areas(spark, data_dir)).where(F.col("zdcid").isNotNull())
+    ratings = (
+        clean_ratings(tables.access_ratings(spark, data_dir))
+        .where(F.col("stop_point_id").isNotNull())
+        .groupBy(F.col("stop_point_id").alias("zdaid"))
+        .agg(F.count_if(F.col("accessibility_level_id").isNotNull()).alias("_levels"))
+    )
+    per_area = areas.join(broadcast_if_bounded(ratings), "zdaid", "left")
+    lv = F.col("_levels")
+
+    def ids_where(cond):
+        return F.count_distinct(F.when(cond, F.col("zdaid")))
+
+    return per_area.groupBy("zdcid", "zdatype").agg(
+        F.count_distinct("zdaid").alias("n_areas"),
+        ids_where(lv > 0).alias("n_with_level"),
+        ids_where(lv == 0).alias("n_null_level_only"),
+        ids_where(lv.isNull()).alias("n_unrated"),
+    )
