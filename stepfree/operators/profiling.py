@@ -3,7 +3,7 @@
 Whole-table profiles are single aggregations: Spark computes partial results
 in every task and merges only those, so no data reaches one task. Where a
 statistic needs a previous one (box-plot fences need the quartiles), the first
-result is used as a scalar subquery, evaluated once.
+result is computed as a few numbers and used as literals in the second pass.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stepfree.operators.quantiles import exact_quantiles
 from stepfree.operators.relational import sum_or_zero
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -89,57 +90,68 @@ def coercion_losses(df: DataFrame, raw: str, parsed: Column) -> DataFrame:
 def describe_numeric(values: DataFrame, col: str = "v", exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of non-null values.
 
-    ``exact=True`` uses interpolated exact percentiles (Spark keeps one counter
-    per distinct value, merged across tasks); ``exact=False`` uses the
-    bounded-memory approximate quantile sketch with rank error 1/accuracy.
+    ``exact=True`` computes the quartiles with :func:`exact_quantiles`
+    (distributed, no task holds all distinct values); ``exact=False`` uses
+    Spark's mergeable quantile sketch with rank error 1/accuracy.
     """
     v = F.col(col)
-    quart = (
-        F.percentile(v, list(QUARTILES))
-        if exact
-        else F.percentile_approx(v, list(QUARTILES), accuracy)
-    )
-    out = values.where(v.isNotNull()).agg(
+    present = values.where(v.isNotNull())
+    if exact:
+        q25, q50, q75 = [F.lit(q).cast("double") for q in exact_quantiles(values, col, QUARTILES)]
+        extra = []
+    else:
+        extra = [F.percentile_approx(v, list(QUARTILES), accuracy).alias("_q")]
+        q25, q50, q75 = [F.col("_q")[i].cast("double") for i in range(3)]
+    out = present.agg(
         F.count(v).alias("n"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).cast("double").alias("min"),
-        quart.alias("_q"),
         F.max(v).cast("double").alias("max"),
+        *extra,
     )
     return out.select(
         "n",
         "mean",
         F.when(F.col("n") >= 2, F.col("std")).alias("std"),
         "min",
-        F.col("_q")[0].cast("double").alias("q25"),
-        F.col("_q")[1].cast("double").alias("q50"),
-        F.col("_q")[2].cast("double").alias("q75"),
+        q25.alias("q25"),
+        q50.alias("q50"),
+        q75.alias("q75"),
         "max",
     )
 
 
 def box_stats(values: DataFrame, col: str = "v") -> DataFrame:
-    """Quartiles, 1.5 IQR fences, whisker ends (real values) and outlier counts."""
+    """Quartiles, 1.5 IQR fences, whisker ends (real values) and outlier counts.
+
+    The quartiles come first (exact, distributed); the fences are then plain
+    numbers in a second aggregation over the values.
+    """
     v = F.col(col)
     present = values.where(v.isNotNull())
-    q = present.agg(F.percentile(v, [0.25, 0.75]).alias("q"))
-    q1 = q.select(F.col("q")[0].cast("double")).scalar()
-    q3 = q.select(F.col("q")[1].cast("double")).scalar()
-    iqr = q3 - q1
-    low = q1 - F.lit(1.5) * iqr
-    high = q3 + F.lit(1.5) * iqr
+    q1, q3 = exact_quantiles(values, col, (0.25, 0.75))
+    if q1 is None:
+        iqr = low = high = None
+    else:
+        iqr = q3 - q1
+        low = q1 - 1.5 * iqr
+        high = q3 + 1.5 * iqr
+
+    def num(x):
+        return F.lit(x).cast("double")
+
     return present.agg(
-        F.min(F.when(v >= low, v)).cast("double").alias("whisker_low"),
-        F.max(F.when(v <= high, v)).cast("double").alias("whisker_high"),
-        F.count_if(v < low).alias("n_low"),
-        F.count_if(v > high).alias("n_high"),
+        F.min(F.when(v >= num(low), v)).cast("double").alias("whisker_low"),
+        F.max(F.when(v <= num(high), v)).cast("double").alias("whisker_high"),
+        F.count_if(v < num(low)).alias("n_low"),
+        F.count_if(v > num(high)).alias("n_high"),
     ).select(
-        q1.alias("q1"),
-        q3.alias("q3"),
-        iqr.alias("iqr"),
-        low.alias("low_fence"),
-        high.alias("high_fence"),
+        num(q1).alias("q1"),
+        num(q3).alias("q3"),
+        num(iqr).alias("iqr"),
+        num(low).alias("low_fence"),
+        num(high).alias("high_fence"),
         "whisker_low",
         "whisker_high",
         "n_low",

@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stepfree.operators.cleaning import DEFAULT_PERIOD, WANTED_TYPES, clean_tap_counts
@@ -220,20 +220,24 @@ def rank_shift_between_periods(
 
 
 def level_distribution(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Stations and traffic per worst level, with shares of all ranked stations."""
+    """Stations and traffic per worst level, with shares of all ranked stations.
+
+    The shares divide by totals taken over the per-level rows (at most one
+    row per level) with a window, so no join is needed.
+    """
     gold = priority_ranking(spark, data_dir, period)
     per_level = gold.groupBy("score_pmr").agg(
         F.count(F.lit(1)).alias("n_stations"), F.sum("total_validations").alias("taps")
     )
-    overall = gold.agg(
-        F.sum("total_validations").alias("_all_taps"), F.count(F.lit(1)).alias("_all_stations")
-    )
-    return per_level.crossJoin(F.broadcast(overall)).select(
+    everything = Window.partitionBy()
+    all_taps = F.sum("taps").over(everything)
+    all_stations = F.sum("n_stations").over(everything)
+    return per_level.select(
         "score_pmr",
         "n_stations",
         "taps",
-        F.when(F.col("_all_taps") != 0, F.col("taps") / F.col("_all_taps")).alias("tap_share"),
-        (F.col("n_stations") / F.col("_all_stations")).alias("station_share"),
+        F.when(all_taps != 0, F.col("taps") / all_taps).alias("tap_share"),
+        (F.col("n_stations") / all_stations).alias("station_share"),
     )
 
 
