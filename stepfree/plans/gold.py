@@ -34,6 +34,7 @@ from stepfree.operators.relational import (
     worst_level,
 )
 from stepfree.plans.layout import layer_path
+from stepfree.session import fresh_folder
 from stepfree.plans.silver import rated_bridge, silver_plan
 from stepfree.sinks.layers import LayerReport, register_external_table, write_layer
 from stepfree.sources import tables
@@ -147,9 +148,16 @@ def build_gold(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD)
 
 
 def register_gold_table(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Write Gold, then expose its folder as the SQL table ``pmr_priority_ranking``."""
+    """Write Gold, publish it as an immutable copy and point ``pmr_priority_ranking`` at it.
+
+    Gold is one row per station, so the published copy is small. Each run
+    publishes a new folder and switches the table to it in one catalog
+    update; readers never see a Gold folder half rewritten.
+    """
     run = run_gold_job(spark, data_dir, period)
-    register_external_table(spark, GOLD_TABLE, run.reports[-1].path)
+    published = fresh_folder(spark, f"{GOLD_TABLE}-{period}")
+    write_layer(run.gold.orderBy("rank_priorite"), published, "gold_published")
+    register_external_table(spark, GOLD_TABLE, published)
     return spark.sql(f"SELECT * FROM {GOLD_TABLE}")
 
 

@@ -54,12 +54,15 @@ def write_layer(
 
 
 def register_external_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Create or replace a catalog table ``name`` over the Parquet folder ``path``.
+    """Point the catalog table ``name`` at the Parquet folder ``path``.
 
-    The table stores no data of its own; a later rewrite of the folder is what
-    the next query sees.
+    The table stores no data of its own. A new table is created; an existing
+    one is switched to the new folder in one catalog update, so a query sees
+    either the previous folder or the new one, never a mix of both.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     spark.catalog.refreshTable(name)
     return spark.table(name)

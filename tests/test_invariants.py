@@ -59,3 +59,14 @@ def test_silver_never_summed_directly(spark, sf_medium):
     silver_sum = silver_plan(inputs.taps, inputs.areas, inputs.ratings).agg(F.sum("NB_VALD")).first()[0]
     gold_sum = gold.priority_ranking(spark, sf_medium).agg(F.sum("total_validations")).first()[0]
     assert silver_sum > gold_sum
+
+
+def test_sql_table_follows_latest_gold(spark, sf_medium, tmp_path):
+    from .fixture_tables import write_fixture
+
+    first = gold.register_gold_table(spark, sf_medium)
+    assert collected(first) == collected(gold.priority_ranking(spark, sf_medium))
+    hand = write_fixture(spark, str(tmp_path))
+    gold.register_gold_table(spark, hand)
+    latest = spark.sql(f"SELECT * FROM {gold.GOLD_TABLE}")
+    assert sorted(r.ID_ZDC for r in latest.collect()) == [10, 20, 30, 40]
