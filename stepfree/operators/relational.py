@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stepfree.functions.numbers import lenient_number
 
 # Largest reference table (rows) that is broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
