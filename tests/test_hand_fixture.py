@@ -59,6 +59,7 @@ def test_worst_level_ties_by_area_id(spark, fixture_dir):
 
 
 def test_null_levels_are_skipped(spark):
+    # made-up rows: station 1 has a null and a level-2 rating, station 2 only a null one
     taps = spark.createDataFrame(
         [("f2024", 1, "2024-01-01", None, None, "x", None, 1.0, "A", "5"),
          ("f2024", 2, "2024-01-01", None, None, "x", None, 2.0, "A", "6")],
