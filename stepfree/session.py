@@ -41,6 +41,9 @@ def build_session(
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # a task writing a few partitions (members, verdicts) keeps their files
+        # open instead of sorting its rows by partition first
+        "spark.sql.maxConcurrentOutputFileWriters": "16",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
