@@ -19,13 +19,14 @@ from .test_archives import LINES, T1, T2, landed, make_zip, member_bytes
 
 
 def write_objects(folder: str, name: str, objects, stamp: int) -> None:
+    """Write landed objects as ``landed_files-<name>.parquet`` (``landed_files.parquet`` for an empty name)."""
     table = pa.table({
         "path": [p for p, _, _ in objects],
         "modificationTime": pa.array([t for _, t, _ in objects], pa.timestamp("us")),
         "length": [len(c) for _, _, c in objects],
         "content": pa.array([c for _, _, c in objects], pa.binary()),
     })
-    path = f"{folder}/landed_files-{name}.parquet"
+    path = f"{folder}/landed_files-{name}.parquet" if name else f"{folder}/landed_files.parquet"
     pq.write_table(table, path)
     os.utime(path, (stamp, stamp))
 
