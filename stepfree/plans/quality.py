@@ -59,19 +59,26 @@ def day_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per tap file with a named period: covered, missing and outside days."""
+    """Per tap file with a named period: covered, missing and outside days.
+
+    Two partially aggregated levels: first one row per (file, day), then per
+    file, so distinct days are counted without an expanded row stream.
+    """
     start, end = file_period_bounds("src_file")
     days = (
         tables.tap_counts(spark, data_dir)
         .select("src_file", parse_day("JOUR").alias("day"), start.alias("period_start"), end.alias("period_end"))
         .where(F.col("period_start").isNotNull())
+        .groupBy("src_file", "period_start", "period_end", "day")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    inside = F.col("day").between(F.col("period_start"), F.col("period_end"))
+    day = F.col("day")
+    inside = day.between(F.col("period_start"), F.col("period_end"))
     out = days.groupBy("src_file", "period_start", "period_end").agg(
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-        F.count_distinct(F.when(inside, F.col("day"))).alias("n_days"),
-        F.count_distinct(F.when(~inside, F.col("day"))).alias("n_outside"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+        F.count_if(day.isNotNull() & inside).alias("n_days"),
+        F.count_if(day.isNotNull() & ~inside).alias("n_outside"),
     )
     span = F.datediff(F.col("period_end"), F.col("period_start")) + 1
     return out.select(
@@ -91,34 +98,48 @@ def file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_file_duplicates(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Counts for one station, stop code, category and day sent in several files."""
+    """Counts for one station, stop code, category and day sent in several files.
+
+    Rows are first reduced per (key, file), then per key; both levels
+    aggregate partially before their shuffle.
+    """
     clean = clean_tap_counts(tables.tap_counts(spark, data_dir), period).withColumn(
         "day", parse_day("JOUR")
     ).where(F.col("day").isNotNull())
     keys = ["ID_ZDC", "CODE_STIF_ARRET", "CATEGORIE_TITRE", "day"]
+    per_file = clean.groupBy(*keys, "src_file").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("NB_VALD").alias("_min"),
+        F.max("NB_VALD").alias("_max"),
+    )
     return (
-        clean.groupBy(*keys)
+        per_file.groupBy(*keys)
         .agg(
-            F.count_distinct("src_file").alias("n_files"),
-            F.count(F.lit(1)).alias("n_rows"),
-            F.min("NB_VALD").alias("min_measure"),
-            F.max("NB_VALD").alias("max_measure"),
+            F.count(F.lit(1)).alias("n_files"),
+            F.sum("_rows").alias("n_rows"),
+            F.min("_min").alias("min_measure"),
+            F.max("_max").alias("max_measure"),
         )
         .where(F.col("n_files") >= 2)
     )
 
 
 def stop_code_station_drift(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Stop codes whose period rows point to more than one station id."""
+    """Stop codes whose period rows point to more than one station id.
+
+    Reduced per (code, station) first, then per code.
+    """
     taps = period_rows(tables.tap_counts(spark, data_dir), period).where(
         F.col("CODE_STIF_ARRET").isNotNull()
     )
+    per_station = taps.groupBy("CODE_STIF_ARRET", "ID_ZDC").agg(F.count(F.lit(1)).alias("_rows"))
+    station = F.col("ID_ZDC")
     return (
-        taps.groupBy("CODE_STIF_ARRET")
+        per_station.groupBy("CODE_STIF_ARRET")
         .agg(
-            F.count_distinct("ID_ZDC").alias("n_stations"),
-            F.count_if(F.col("ID_ZDC").isNull()).alias("n_null_station"),
-            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(station.isNotNull()).alias("n_stations"),
+            F.coalesce(F.sum(F.when(station.isNull(), F.col("_rows"))), F.lit(0)).alias("n_null_station"),
+            F.sum("_rows").alias("n_rows"),
         )
         .where(F.col("n_stations") >= 2)
     )
