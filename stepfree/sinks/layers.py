@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+# Rows per output file at most, so one task writing a huge partition (a large
+# archive member is parsed by one task) still leaves files later scans can split.
+MAX_RECORDS_PER_FILE = 5_000_000
+
 
 @dataclass(frozen=True)
 class LayerReport:
@@ -44,7 +48,7 @@ def write_layer(
     """
     obs = Observation(f"rows_{layer}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode(mode)
+    writer = observed.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
