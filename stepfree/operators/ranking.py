@@ -37,10 +37,12 @@ def global_row_number(df: DataFrame, name: str, order: Sequence[Column], partiti
 
     Rows are range-partitioned by the order and numbered inside each range;
     the per-range counts (one number per partition) are turned into offsets
-    with a tiny window and joined back by partition id.
+    with a tiny window and joined back by partition id. The input is
+    persisted first: range partitioning samples it in a job of its own, and
+    the sample and the numbering then share one computation of the input.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.persist().repartitionByRange(n, *order).sortWithinPartitions(*order)
     ranged = ranged.withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))

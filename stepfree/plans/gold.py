@@ -12,7 +12,8 @@ station-level results joined at the end:
   one row per (station, day, category) by a partially aggregated hash
   aggregate, after a broadcast semi-join that drops stations without a level.
 
-Only station-level rows (one per station) reach the final rank window.
+Only station-level rows (one per station) reach the final numbering, which
+is range-partitioned by priority and offset per range.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stepfree.operators.cleaning import DEFAULT_PERIOD, WANTED_TYPES, clean_tap_counts
-from stepfree.operators.ranking import priority_order, row_rank
+from stepfree.operators.ranking import global_row_number, priority_order, row_rank
 from stepfree.operators.relational import (
     broadcast_if_bounded,
     dedup_keep_first,
@@ -83,9 +84,12 @@ def every_row_totals(clean_taps: DataFrame) -> DataFrame:
 
 
 def rank_stations(worst: DataFrame, totals: DataFrame) -> DataFrame:
-    """Join station-level levels and totals and number them by priority."""
+    """Join station-level levels and totals and number them by priority.
+
+    The numbering is range-partitioned (no task holds all stations).
+    """
     joined = worst.join(totals, "ID_ZDC", "inner")
-    return row_rank(joined, "rank_priorite", priority_order()).select(*GOLD_COLUMNS)
+    return global_row_number(joined, "rank_priorite", priority_order()).select(*GOLD_COLUMNS)
 
 
 def ranked_inputs(inputs: Inputs, period: str = DEFAULT_PERIOD, types: Sequence[str] = WANTED_TYPES):

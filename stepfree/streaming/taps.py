@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stepfree.functions.dates import parse_day
 from stepfree.operators.cleaning import DEFAULT_PERIOD, clean_tap_counts
-from stepfree.operators.ranking import priority_order, row_rank
+from stepfree.operators.ranking import global_row_number, priority_order
 from stepfree.operators.relational import broadcast_if_bounded, worst_level
 from stepfree.plans.gold import GOLD_COLUMNS
 from stepfree.plans.quality import tap_row_verdicts
@@ -192,7 +192,7 @@ def stream_priority_ranking(spark: SparkSession, data_dir: str, period: str = DE
         append(df, batch_id)
         log = df.sparkSession.read.schema(STATION_TOTALS_SCHEMA + ", batch_id bigint").parquet(updates_path)
         totals = latest_per_key(log, ["ID_ZDC"], ["total_validations"])
-        ranking = row_rank(worst.join(totals, "ID_ZDC"), "rank_priorite", priority_order())
+        ranking = global_row_number(worst.join(totals, "ID_ZDC"), "rank_priorite", priority_order())
         ranking.select(*GOLD_COLUMNS).write.mode("overwrite").parquet(ranking_path)
 
     run_to_end(station_first_row_totals(ranked_only), checkpoint, sink, "update")
