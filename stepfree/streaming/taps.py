@@ -118,9 +118,36 @@ def _latest_rows_per_key(key, batches: Iterator[pd.DataFrame], state: GroupState
     )
 
 
+def _combine(keys: list[str], keep: str):
+    """Per partition, keep one row per key (first or last by position): a map-side combine."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
+        for pdf in batches:
+            merged = pdf if kept is None else pd.concat([kept, pdf], ignore_index=True)
+            kept = merged.sort_values(["src_file", "src_row"], kind="mergesort").drop_duplicates(keys, keep=keep)
+        if kept is not None:
+            yield kept
+
+    return run
+
+
+def combine_by_position(stream: DataFrame, keys: list[str], keep: str) -> DataFrame:
+    """Reduce each partition of a micro-batch to one row per key before the keyed state.
+
+    Like the partial aggregation of a batch group-by: a station holding a
+    large share of the rows reaches its state task as at most one row per
+    key and partition.
+    """
+    cols = [*keys, "src_file", "src_row", "NB_VALD"]
+    narrowed = stream.select(*cols)
+    return narrowed.mapInPandas(_combine(keys, keep), narrowed.schema)
+
+
 def station_first_row_totals(clean_stream: DataFrame) -> DataFrame:
     """Streaming per-station totals over the first row of each (day, category)."""
-    return clean_stream.groupBy("ID_ZDC").applyInPandasWithState(
+    combined = combine_by_position(clean_stream, ["ID_ZDC", *FIRST_KEYS], "first")
+    return combined.groupBy("ID_ZDC").applyInPandasWithState(
         _first_rows_per_key,
         STATION_TOTALS_SCHEMA,
         FIRST_ROWS_STATE,
@@ -164,7 +191,8 @@ def stream_daily_taps(spark: SparkSession, data_dir: str, period: str = DEFAULT_
     checkpoint, out = stream_folders(spark, data_dir, "daily_taps")
     clean = clean_tap_counts(stream_table(spark, data_dir, tables.TAP_COUNTS), period)
     dated = clean.withColumn("day", parse_day("JOUR")).where(F.col("day").isNotNull())
-    daily = dated.groupBy("ID_ZDC", "day").applyInPandasWithState(
+    combined = combine_by_position(dated, ["ID_ZDC", "day", *LATEST_KEYS], "last")
+    daily = combined.groupBy("ID_ZDC", "day").applyInPandasWithState(
         _latest_rows_per_key, DAILY_SCHEMA, LATEST_ROWS_STATE, "update", GroupStateTimeout.NoTimeout
     )
     run_to_end(daily, checkpoint, _append_batch(f"{out}/updates"), "update")
