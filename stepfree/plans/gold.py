@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stepfree.functions.dates import FILE_PERIOD
 from stepfree.operators.cleaning import DEFAULT_PERIOD, WANTED_TYPES, clean_tap_counts
 from stepfree.operators.ranking import global_row_number, priority_order, row_rank
 from stepfree.operators.relational import (
@@ -353,3 +354,28 @@ def rank_sensitivity(spark: SparkSession, data_dir: str, period: str = DEFAULT_P
         "rank_first_rows", "rank_all_rows",
         (F.col("rank_first_rows") - F.col("rank_all_rows")).alias("rank_change"),
     )
+
+
+def half_year(src_file: str = "src_file"):
+    """'<YYYY>-H1' or '<YYYY>-H2' from a tap file name (S1, T1, T2 are the first half)."""
+    part = F.regexp_extract(F.col(src_file), FILE_PERIOD, 2)
+    year = F.regexp_extract(F.col(src_file), FILE_PERIOD, 1)
+    half = F.when(part.isin("S1", "T1", "T2"), F.lit("H1")).otherwise(F.lit("H2"))
+    return F.when(year != "", F.concat(year, F.lit("-"), half))
+
+
+def station_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The priority ranking recomputed for every half-year found in the tap file names.
+
+    One plan for all periods: totals are grouped by (period, station, day,
+    category), and the rank restarts within each period (one window
+    partition per period, one row per station in it).
+    """
+    inputs = Inputs.read(spark, data_dir)
+    worst, clean = ranked_inputs(inputs, period="")
+    dated = clean.withColumn("period", half_year()).where(F.col("period").isNotNull())
+    firsts = first_by_position(dated, ["period", "ID_ZDC", "JOUR", "CATEGORIE_TITRE"], ["NB_VALD"])
+    totals = firsts.groupBy("period", "ID_ZDC").agg(sum_or_zero("NB_VALD").alias("total_validations"))
+    joined = totals.join(worst, "ID_ZDC")
+    ranked = row_rank(joined, "rank_priorite", priority_order(), ["period"])
+    return ranked.select("period", "ID_ZDC", "score_pmr", "total_validations", "rank_priorite")
