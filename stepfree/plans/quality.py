@@ -249,7 +249,7 @@ def run_validation(spark: SparkSession, data_dir: str, period: str = DEFAULT_PER
         *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS],
     )
     path = layer_path(spark, data_dir, "validated", period)
-    observed.write.mode("overwrite").partitionBy("status").parquet(path)
+    observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("status").parquet(path)
     counts = {k: int(v) for k, v in obs.get.items()}
     written = spark.read.parquet(path)
     return ValidationRun(written, path, counts)
