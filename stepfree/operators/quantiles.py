@@ -25,6 +25,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stepfree.session import parallelism
+
 # Distinct values up to which one task merges the (value, count) pairs
 # directly; beyond it the ranks are worked out range by range.
 SMALL_DOMAIN = 1_000_000
@@ -32,8 +34,7 @@ SMALL_DOMAIN = 1_000_000
 
 def rank_blocks(freq: DataFrame) -> DataFrame:
     """(value, count, first rank, last rank) for a (value ``v``, count ``c``) table."""
-    spark = freq.sparkSession
-    parts = max(1, spark.sparkContext.defaultParallelism)
+    parts = max(1, parallelism(freq.sparkSession))
     ranged = freq.repartitionByRange(parts, "v").withColumn("_part", F.spark_partition_id())
     running = Window.partitionBy("_part").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_cum", F.sum("c").over(running))

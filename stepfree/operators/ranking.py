@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stepfree.session import parallelism
+
 def priority_order() -> list[Column]:
     """Worst level first, then busiest, then smallest station id."""
     return [
@@ -41,7 +43,7 @@ def global_row_number(df: DataFrame, name: str, order: Sequence[Column], partiti
     persisted first: range partitioning samples it in a job of its own, and
     the sample and the numbering then share one computation of the input.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or parallelism(df.sparkSession)
     ranged = df.persist().repartitionByRange(n, *order).sortWithinPartitions(*order)
     ranged = ranged.withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn(

@@ -53,6 +53,14 @@ def build_session(
     return builder.getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Cores available to the session (falls back to the shuffle partition count)."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

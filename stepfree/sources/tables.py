@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stepfree.session import parallelism
+
 TAP_COUNTS = "tap_counts"
 STOP_AREAS = "stop_areas"
 ACCESS_RATINGS = "access_ratings"
@@ -62,8 +64,12 @@ def spread(df: DataFrame) -> DataFrame:
     numbers is the main per-row cost of most jobs, so even jobs that
     aggregate right away gain from it on such inputs.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    target = parallelism(df.sparkSession)
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= target:
         return df
     return df.repartition(target)
 
