@@ -65,12 +65,7 @@ def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], LOG_SCHEMA)
-        raise
+    return tables.read_parquet_or_empty(spark, log_path, LOG_SCHEMA)
 
 
 @dataclass

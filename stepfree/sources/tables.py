@@ -7,7 +7,9 @@ pushes filters down to the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stepfree.session import parallelism
 
@@ -107,3 +109,13 @@ def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
         .load(landing_dir)
         .select("path", "modificationTime", "length", "content")
     )
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path`` read with ``schema``, or an empty frame when none was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from stepfree.functions.text import bronze_key
 from stepfree.plans.ingest import BRONZE_SCHEMA, write_bronze
 from stepfree.sources import archives, tables
-from stepfree.sources.tables import TAP_COLUMNS, TAP_FIELDS
-from stepfree.streaming.common import read_or_empty, run_to_end, stream_folders, stream_table
+from stepfree.sources.tables import TAP_COLUMNS, TAP_FIELDS, read_parquet_or_empty
+from stepfree.streaming.common import run_to_end, stream_folders, stream_table
 
 REGISTRY_SCHEMA = "src_file string, member string, path string, modificationTime timestamp, batch_id bigint"
 
@@ -41,7 +41,7 @@ def ingest_batch(objects: DataFrame, bronze_path: str, registry_path: str, batch
     candidates = archives.winning_members(archives.list_tap_members(objects)).withColumn(
         "src_file", bronze_key("member")
     )
-    registry = read_or_empty(spark, registry_path, REGISTRY_SCHEMA)
+    registry = read_parquet_or_empty(spark, registry_path, REGISTRY_SCHEMA)
     owners = current_winners(registry).select(
         "src_file", F.col("path").alias("_path"), F.col("modificationTime").alias("_mtime")
     )
@@ -75,4 +75,4 @@ def stream_ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
         ingest_batch(df, bronze_path, registry_path, batch_id)
 
     run_to_end(landed, checkpoint, sink)
-    return read_or_empty(spark, bronze_path, BRONZE_SCHEMA).select(*TAP_COLUMNS)
+    return read_parquet_or_empty(spark, bronze_path, BRONZE_SCHEMA).select(*TAP_COLUMNS)

@@ -30,7 +30,8 @@ from stepfree.plans.gold import GOLD_COLUMNS
 from stepfree.plans.quality import tap_row_verdicts
 from stepfree.plans.silver import rated_bridge
 from stepfree.sources import tables
-from stepfree.streaming.common import read_or_empty, run_to_end, stream_folders, stream_table
+from stepfree.sources.tables import read_parquet_or_empty
+from stepfree.streaming.common import run_to_end, stream_folders, stream_table
 
 FIRST_ROWS_STATE = (
     "jour array<string>, cat array<string>, file array<string>, row array<bigint>, val array<double>"
@@ -182,7 +183,7 @@ def stream_station_totals(spark: SparkSession, data_dir: str, period: str = DEFA
     checkpoint, out = stream_folders(spark, data_dir, "station_totals")
     clean = clean_tap_counts(stream_table(spark, data_dir, tables.TAP_COUNTS), period)
     run_to_end(station_first_row_totals(clean), checkpoint, _append_batch(f"{out}/updates"), "update")
-    log = read_or_empty(spark, f"{out}/updates", STATION_TOTALS_SCHEMA + ", batch_id bigint")
+    log = read_parquet_or_empty(spark, f"{out}/updates", STATION_TOTALS_SCHEMA + ", batch_id bigint")
     return latest_per_key(log, ["ID_ZDC"], ["total_validations", "n_keys"])
 
 
@@ -196,7 +197,7 @@ def stream_daily_taps(spark: SparkSession, data_dir: str, period: str = DEFAULT_
         _latest_rows_per_key, DAILY_SCHEMA, LATEST_ROWS_STATE, "update", GroupStateTimeout.NoTimeout
     )
     run_to_end(daily, checkpoint, _append_batch(f"{out}/updates"), "update")
-    log = read_or_empty(spark, f"{out}/updates", DAILY_SCHEMA + ", batch_id bigint")
+    log = read_parquet_or_empty(spark, f"{out}/updates", DAILY_SCHEMA + ", batch_id bigint")
     return latest_per_key(log, ["ID_ZDC", "day"], ["taps", "n_rows", "n_missing"])
 
 
@@ -226,7 +227,7 @@ def stream_priority_ranking(spark: SparkSession, data_dir: str, period: str = DE
     run_to_end(station_first_row_totals(ranked_only), checkpoint, sink, "update")
     empty = "ID_ZDC bigint, score_pmr bigint, score_pmr_label string, zdaname string, zdatown string, " \
             "zdatype string, total_validations double, rank_priorite bigint"
-    return read_or_empty(spark, ranking_path, empty)
+    return read_parquet_or_empty(spark, ranking_path, empty)
 
 
 def stream_quarantine_taps(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -243,10 +244,10 @@ def stream_quarantine_taps(spark: SparkSession, data_dir: str, period: str = DEF
         df.unpersist()
 
     run_to_end(verdicts, checkpoint, sink)
-    clean = read_or_empty(spark, f"{out}/clean", "src_file string, src_row bigint").select(
+    clean = read_parquet_or_empty(spark, f"{out}/clean", "src_file string, src_row bigint").select(
         "src_file", "src_row", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")
     )
-    quarantined = read_or_empty(spark, f"{out}/quarantine", "src_file string, src_row bigint, reason string").select(
+    quarantined = read_parquet_or_empty(spark, f"{out}/quarantine", "src_file string, src_row bigint, reason string").select(
         "src_file", "src_row", F.lit(False).alias("valid"), "reason"
     )
     return clean.unionByName(quarantined)
@@ -267,11 +268,11 @@ def stream_dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def sink(df: DataFrame, batch_id: int) -> None:
         fresh = df.dropDuplicates(["src_file", "src_row"])
-        seen = read_or_empty(df.sparkSession, out, schema)
+        seen = read_parquet_or_empty(df.sparkSession, out, schema)
         files = fresh.select("src_file").distinct()
         seen_keys = seen.join(files, "src_file", "left_semi").select("src_file", "src_row")
         new = fresh.join(seen_keys, ["src_file", "src_row"], "left_anti")
         new.select(*columns).write.mode("append").partitionBy("src_file").parquet(out)
 
     run_to_end(stream, checkpoint, sink)
-    return read_or_empty(spark, out, schema).select(*columns)
+    return read_parquet_or_empty(spark, out, schema).select(*columns)
