@@ -16,6 +16,7 @@ partition of their batch id, so a replayed batch never doubles output.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -157,6 +158,10 @@ def station_first_row_totals(clean_stream: DataFrame) -> DataFrame:
     )
 
 
+# Batches between two compactions of an update log.
+COMPACT_EVERY = 50
+
+
 def _append_batch(path: str):
     """Sink writing each batch as its own ``batch_id`` partition (replaced on replay)."""
 
@@ -178,13 +183,65 @@ def latest_per_key(log: DataFrame, keys: list[str], values: list[str]) -> DataFr
     return log.groupBy(*keys).agg(last.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+@dataclass
+class UpdateLog:
+    """Per-batch updates of keyed values: an append-only log plus periodic snapshots.
+
+    Every ``compact_every`` batches the latest value of every key is written
+    as a snapshot; the current state is the newest snapshot plus the log
+    partitions after it (partition pruning on ``batch_id``), so reading it
+    does not grow with the age of the stream. Both writes replace their own
+    partition, so a replayed batch rewrites exactly what it wrote.
+    """
+
+    path: str
+    schema: str
+    keys: list[str]
+    values: list[str]
+    compact_every: int | None = None
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.path}/log"
+
+    @property
+    def snapshot_path(self) -> str:
+        return f"{self.path}/snapshots"
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        _append_batch(self.log_path)(df, batch_id)
+        every = self.compact_every or COMPACT_EVERY
+        if batch_id > 0 and batch_id % every == 0:
+            current = self.current(df.sparkSession, upto=batch_id)
+            (
+                current.withColumn("upto", F.lit(batch_id).cast("bigint"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("upto")
+                .parquet(self.snapshot_path)
+            )
+
+    def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """Latest value per key, counting batches up to ``upto`` (all when None)."""
+        snaps = read_parquet_or_empty(spark, self.snapshot_path, self.schema + ", upto bigint")
+        log = read_parquet_or_empty(spark, self.log_path, self.schema + ", batch_id bigint")
+        if upto is not None:
+            snaps = snaps.where(F.col("upto") < upto)
+            log = log.where(F.col("batch_id") <= upto)
+        newest = snaps.agg(F.max("upto")).first()[0]
+        if newest is not None:
+            base = snaps.where(F.col("upto") == newest).withColumnRenamed("upto", "batch_id")
+            log = base.unionByName(log.where(F.col("batch_id") > newest))
+        return latest_per_key(log, self.keys, self.values)
+
+
 def stream_station_totals(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Job: keep per-station totals up to date as tap rows arrive; return the final totals."""
     checkpoint, out = stream_folders(spark, data_dir, "station_totals")
     clean = clean_tap_counts(stream_table(spark, data_dir, tables.TAP_COUNTS), period)
-    run_to_end(station_first_row_totals(clean), checkpoint, _append_batch(f"{out}/updates"), "update")
-    log = read_parquet_or_empty(spark, f"{out}/updates", STATION_TOTALS_SCHEMA + ", batch_id bigint")
-    return latest_per_key(log, ["ID_ZDC"], ["total_validations", "n_keys"])
+    updates = UpdateLog(f"{out}/updates", STATION_TOTALS_SCHEMA, ["ID_ZDC"], ["total_validations", "n_keys"])
+    run_to_end(station_first_row_totals(clean), checkpoint, updates.append, "update")
+    return updates.current(spark)
 
 
 def stream_daily_taps(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -196,9 +253,9 @@ def stream_daily_taps(spark: SparkSession, data_dir: str, period: str = DEFAULT_
     daily = combined.groupBy("ID_ZDC", "day").applyInPandasWithState(
         _latest_rows_per_key, DAILY_SCHEMA, LATEST_ROWS_STATE, "update", GroupStateTimeout.NoTimeout
     )
-    run_to_end(daily, checkpoint, _append_batch(f"{out}/updates"), "update")
-    log = read_parquet_or_empty(spark, f"{out}/updates", DAILY_SCHEMA + ", batch_id bigint")
-    return latest_per_key(log, ["ID_ZDC", "day"], ["taps", "n_rows", "n_missing"])
+    updates = UpdateLog(f"{out}/updates", DAILY_SCHEMA, ["ID_ZDC", "day"], ["taps", "n_rows", "n_missing"])
+    run_to_end(daily, checkpoint, updates.append, "update")
+    return updates.current(spark)
 
 
 def stream_priority_ranking(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -213,14 +270,12 @@ def stream_priority_ranking(spark: SparkSession, data_dir: str, period: str = DE
     ).cache()
     clean = clean_tap_counts(stream_table(spark, data_dir, tables.TAP_COUNTS), period)
     ranked_only = clean.join(broadcast_if_bounded(worst.select("ID_ZDC")), "ID_ZDC", "left_semi")
-    updates_path = f"{out}/updates"
+    updates = UpdateLog(f"{out}/updates", STATION_TOTALS_SCHEMA, ["ID_ZDC"], ["total_validations", "n_keys"])
     ranking_path = f"{out}/ranking"
-    append = _append_batch(updates_path)
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        append(df, batch_id)
-        log = df.sparkSession.read.schema(STATION_TOTALS_SCHEMA + ", batch_id bigint").parquet(updates_path)
-        totals = latest_per_key(log, ["ID_ZDC"], ["total_validations"])
+        updates.append(df, batch_id)
+        totals = updates.current(df.sparkSession).select("ID_ZDC", "total_validations")
         ranking = global_row_number(worst.join(totals, "ID_ZDC"), "rank_priorite", priority_order())
         ranking.select(*GOLD_COLUMNS).write.mode("overwrite").parquet(ranking_path)
 

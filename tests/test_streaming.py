@@ -16,7 +16,7 @@ import pytest
 from stepfree.operators.cleaning import clean_tap_counts
 from stepfree.plans import gold, quality, traffic
 from stepfree.streaming import taps as stream_taps
-from stepfree.streaming.common import MAX_FILES_CONF
+from stepfree.streaming.common import MAX_FILES_CONF, stream_folders
 
 CHUNKS = 4
 
@@ -54,13 +54,17 @@ def one_file_per_batch(spark):
     spark.conf.unset(MAX_FILES_CONF)
 
 
-def test_station_totals_survive_restart(spark, sf_small, stream_dir, one_file_per_batch):
+def test_station_totals_survive_restart(spark, sf_small, stream_dir, one_file_per_batch, monkeypatch):
+    monkeypatch.setattr(stream_taps, "COMPACT_EVERY", 2)
     split_taps(sf_small, stream_dir, [0, 1])
     stream_taps.stream_station_totals(spark, stream_dir)
     split_taps(sf_small, stream_dir, [2, 3])
     final = stream_taps.stream_station_totals(spark, stream_dir)
     batch = gold.first_row_totals(clean_tap_counts(spark.read.parquet(f"{sf_small}/tap_counts.parquet")))
     assert same_rows(final.select("ID_ZDC", "total_validations"), batch)
+    _, out = stream_folders(spark, stream_dir, "station_totals")
+    snapshots = spark.read.parquet(f"{out}/updates/snapshots").select("upto").distinct().collect()
+    assert [r.upto for r in snapshots] == [2]
 
 
 def test_daily_taps_take_late_corrections(spark, sf_small, stream_dir, one_file_per_batch):
