@@ -78,3 +78,22 @@ def test_snapshot_ingest_counts_keys(spark, landing_dir):
 def test_refresh_ranks_from_landed_objects(spark, landing_dir):
     ranking = ingest.refresh_all_layers(spark, landing_dir).collect()
     assert [(r.ID_ZDC, r.score_pmr, r.total_validations, r.rank_priorite) for r in ranking] == [(58302, 1, 15.0, 1)]
+
+
+def test_refresh_twice_gives_the_same_rows(spark, landing_dir):
+    first = Counter(ingest.refresh_all_layers(spark, landing_dir).collect())
+    second = Counter(ingest.refresh_all_layers(spark, landing_dir).collect())
+    assert first == second
+
+
+def test_upsert_replaces_only_redelivered_members(spark, scratch):
+    # made-up deliveries: the second one re-sends one member with more rows
+    first = make_zip({"2024_S1_NB_FER.txt": member_bytes("utf-8", lines=LINES[:1]),
+                      "2024_T3_NB_FER.txt": member_bytes("utf-8", lines=LINES[:2])})
+    second = make_zip({"2024_S1_NB_FER.txt": member_bytes("latin-1", lines=LINES)})
+    write_objects(scratch, "", [("landing/lot1/a.zip", T1, first), ("landing/lot2/b.zip", T2, second)], 1_700_000_000)
+    final = ingest.upsert_member_partitions(spark, scratch, cutoff=T1)
+    counts = Counter(r.src_file for r in final.collect())
+    assert counts == {"2024_S1_NB_FER.parquet": 3, "2024_T3_NB_FER.parquet": 2}
+    one_shot = ingest.ingest_archives(spark, scratch)
+    assert Counter(final.collect()) == Counter(one_shot.collect())
