@@ -167,8 +167,12 @@ def upsert_member_partitions(spark: SparkSession, data_dir: str, cutoff: datetim
 
 
 def snapshot_dataset(landed: DataFrame, mark: str) -> tuple[DataFrame, list[str]]:
-    """Records of all snapshots with ``mark``, one column per key present in any record."""
-    records = snapshots.snapshot_maps(landed, mark).cache()
+    """Records of all snapshots with ``mark``, one column per key present in any record.
+
+    The key names (a handful of strings) are gathered first; the records are
+    then read again with one column per key.
+    """
+    records = snapshots.snapshot_maps(landed, mark)
     keys = sorted(
         r[0] for r in records.select(F.explode(F.map_keys("record")).alias("k")).distinct().collect()
     )

@@ -279,7 +279,10 @@ def stream_priority_ranking(spark: SparkSession, data_dir: str, period: str = DE
         ranking = global_row_number(worst.join(totals, "ID_ZDC"), "rank_priorite", priority_order())
         ranking.select(*GOLD_COLUMNS).write.mode("overwrite").parquet(ranking_path)
 
-    run_to_end(station_first_row_totals(ranked_only), checkpoint, sink, "update")
+    try:
+        run_to_end(station_first_row_totals(ranked_only), checkpoint, sink, "update")
+    finally:
+        worst.unpersist()
     empty = "ID_ZDC bigint, score_pmr bigint, score_pmr_label string, zdaname string, zdatown string, " \
             "zdatype string, total_validations double, rank_priorite bigint"
     return read_parquet_or_empty(spark, ranking_path, empty)
