@@ -43,3 +43,21 @@ def test_profiles_never_use_a_global_sort(spark, sf_medium):
         plan = physical(query(spark, sf_medium))
         assert "rangepartitioning" not in plan
         assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_period_read_of_bronze_prunes_member_partitions(spark, scratch):
+    from stepfree.operators.cleaning import period_rows
+    from stepfree.plans import ingest
+    from stepfree.sources import archives
+
+    from .test_archives import T1, landed, make_zip, member_bytes
+
+    objs = landed(spark, [("landing/a.zip", T1, make_zip({
+        "2024_S1_NB_FER.txt": member_bytes("utf-8"),
+        "2023_S2_NB_FER.txt": member_bytes("utf-8"),
+    }))])
+    ingest.write_bronze(archives.bronze_rows(objs), f"{scratch}/bronze")
+    period = period_rows(ingest.read_bronze(spark, f"{scratch}/bronze"), "2024")
+    plan = physical(period)
+    assert "PartitionFilters: [" in plan and "Contains(src_file" in plan
+    assert {r.src_file for r in period.collect()} == {"2024_S1_NB_FER.parquet"}
