@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from stepfree.plans import gold, profiles, silver, traffic
+from stepfree.operators.cleaning import period_rows
+from stepfree.plans import gold, ingest, profiles, silver, traffic
+from stepfree.sources import archives
+
+from .test_archives import T1, landed, make_zip, member_bytes
 
 
 def physical(df) -> str:
@@ -46,12 +50,6 @@ def test_profiles_never_use_a_global_sort(spark, sf_medium):
 
 
 def test_period_read_of_bronze_prunes_member_partitions(spark, scratch):
-    from stepfree.operators.cleaning import period_rows
-    from stepfree.plans import ingest
-    from stepfree.sources import archives
-
-    from .test_archives import T1, landed, make_zip, member_bytes
-
     objs = landed(spark, [("landing/a.zip", T1, make_zip({
         "2024_S1_NB_FER.txt": member_bytes("utf-8"),
         "2023_S2_NB_FER.txt": member_bytes("utf-8"),
