@@ -54,6 +54,7 @@ JOBS: dict[str, Job] = {
     "date_continuity": quality.date_continuity,
     "cross_file_duplicates": quality.cross_file_duplicates,
     "station_rating_coverage": quality.station_rating_coverage,
+    "station_day_gaps": quality.station_day_gaps,
     "station_daily_taps": traffic.station_daily_taps,
     "station_monthly_taps": traffic.station_monthly_taps,
     "weekday_profile": traffic.weekday_profile,

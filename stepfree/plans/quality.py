@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stepfree.functions.dates import day_format, file_period_bounds, parse_day
-from stepfree.functions.numbers import is_bad_number, is_integral, lenient_number, strict_integer
+from stepfree.functions.numbers import integral_id, is_bad_number, is_integral, lenient_number, strict_integer
 from stepfree.functions.text import last_token
 from stepfree.operators.cleaning import (
     DEFAULT_PERIOD,
@@ -286,3 +286,50 @@ def station_rating_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         ids_where(lv == 0).alias("n_null_level_only"),
         ids_where(lv.isNull()).alias("n_unrated"),
     )
+
+
+def station_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tap file and station seen in it: days of the file's period with no row of the station.
+
+    A gap points at gates that were down or counts that were lost. The
+    calendar is one row per (file, station, day of the period), bounded by
+    stations times days; present days are reduced to distinct (file,
+    station, day) before the anti-join.
+    """
+    start, end = file_period_bounds("src_file")
+    rows = (
+        tables.tap_counts(spark, data_dir)
+        .where(F.col("ID_ZDC").isNotNull() & ~F.isnan("ID_ZDC"))
+        .select(
+            "src_file",
+            integral_id("ID_ZDC").alias("ID_ZDC"),
+            parse_day("JOUR").alias("day"),
+            start.alias("period_start"),
+            end.alias("period_end"),
+        )
+        .where(F.col("period_start").isNotNull())
+    )
+    keys = ["src_file", "ID_ZDC"]
+    stations = rows.groupBy(*keys).agg(
+        F.min("period_start").alias("period_start"), F.min("period_end").alias("period_end")
+    )
+    present = (
+        rows.where(F.col("day").between(F.col("period_start"), F.col("period_end")))
+        .select(*keys, "day")
+        .distinct()
+    )
+    calendar = stations.select(*keys, F.explode(F.sequence("period_start", "period_end")).alias("day"))
+    missing = calendar.join(present, [*keys, "day"], "left_anti").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_days_missing"), F.min("day").alias("first_missing")
+    )
+    seen = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_days_present"))
+    return (
+        stations.join(seen, keys, "left")
+        .join(missing, keys, "left")
+        .select(
+            *keys,
+            F.coalesce(F.col("n_days_present"), F.lit(0)).cast("bigint").alias("n_days_present"),
+            F.coalesce(F.col("n_days_missing"), F.lit(0)).cast("bigint").alias("n_days_missing"),
+            "first_missing",
+        )
+    )
