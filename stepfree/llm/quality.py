@@ -22,7 +22,7 @@ WINDOW = 5
 FIRST_SHARE = 0.8
 FIRST_GUESS = (0.85, 0.95)
 #: Weight of the first guess against the votes cast.
-PRIOR_VOTES = 2.0
+PRIOR_VOTES = 4.0
 
 
 def _repeated_words(tokens: Column) -> Column:
@@ -139,12 +139,15 @@ def posterior(share: float, right: Mapping[str, tuple[float, float]]) -> Column:
     """Probability that a text is good, given its votes.
 
     A vote tells as much as it moves the odds of good text away from those of any text.
+    No rule counts as worse than a guess: a good vote never lowers the odds, a bad one never
+    raises them.
     """
     odds = lambda p: math.log(p / (1 - p))
     score = F.lit(odds(share))
     for rule, (good, bad) in right.items():
         vote = F.col(rule)
-        score = score + F.when(vote > 0, odds(good) - odds(share)).when(vote < 0, odds(1 - bad) - odds(share)).otherwise(0.0)
+        for_good, for_bad = max(0.0, odds(good) - odds(share)), min(0.0, odds(1 - bad) - odds(share))
+        score = score + F.when(vote > 0, for_good).when(vote < 0, for_bad).otherwise(0.0)
     return 1 / (1 + F.exp(-score))
 
 

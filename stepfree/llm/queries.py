@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepfree.llm import exact_dedup, mixing, quality, sharding
+from stepfree.llm import encoding, exact_dedup, html_text, mixing, quality, sharding, url_filter
 from stepfree.llm.common import read_table, text_or_empty
 
 #: The domain each source is filed under; any other source belongs to the web.
@@ -28,6 +30,13 @@ MIXTURE = {
 
 N_SHARDS = 8
 
+URL_RULES = (
+    url_filter.Rule("net", "/", "block"),
+    url_filter.Rule("example.net", "/en/", "allow"),
+    url_filter.Rule("example.com", "/de/", "block"),
+    url_filter.Rule("org", "/fr/", "allow"),
+)
+
 
 def with_domain(docs: DataFrame) -> DataFrame:
     """Documents with the domain of their source, in place of any column of that name."""
@@ -62,3 +71,20 @@ def corpus_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which one stays for its text."""
     return exact_dedup.find_exact_copies(read_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every page, whether its address is allowed, and by which rule."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every whole text as tokens and back, as digests; the tokenizer lies in ``TOKENIZER_DIR``."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizer = encoding.read_tokenizer(os.path.join(folder, "word_bpe_49k.json"))
+    return encoding.round_trip_digests(read_table(spark, data_dir, "documents"), tokenizer)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages"))
