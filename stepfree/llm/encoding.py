@@ -25,7 +25,7 @@ from stepfree.llm.common import text_or_empty
 #: A cut is made after one in so many places on average.
 CHUNK_BYTES = 1024
 #: A worker forgets chunks, and words not met lately, when they fill this much memory; it then encodes them anew.
-CACHE_BYTES = 100_000_000
+CACHE_BYTES = 40_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
