@@ -51,22 +51,20 @@ def _split_budget(nodes: DataFrame, parent: list[str]) -> DataFrame:
 
 
 def leaf_budgets(
-    leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str, ...], float], budget: float | None, max_epochs: int
+    leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str, ...], float], size: float, max_epochs: int
 ) -> DataFrame:
     """The token budget of each leaf; ``leaves`` has the levels and the leaf's ``tokens``.
 
-    Without a ``budget`` the mixture gets as many tokens as the corpus holds. The result is
-    one row per leaf with tokens, however many documents it has.
+    The result is one row per leaf with tokens, however many documents it has.
     """
     leaves = leaves.where("tokens > 0")
-    if budget is None:
-        budget = leaves.agg(F.sum("tokens")).first()[0] or 0
+    budget = size * (leaves.agg(F.sum("tokens")).first()[0] or 0)
     budgets = None
     for depth in range(1, len(levels) + 1):
         path = list(levels[:depth])
         nodes = leaves.groupBy(*path).agg((F.sum("tokens") * float(max_epochs)).alias("capacity"))
         nodes = nodes.withColumn("weight", _weight(path, weights)).withColumn("node", F.col(path[-1])).where("weight > 0")
-        nodes = nodes.withColumn("budget", F.lit(float(budget))) if budgets is None else nodes.join(budgets, path[:-1])
+        nodes = nodes.withColumn("budget", F.lit(budget)) if budgets is None else nodes.join(budgets, path[:-1])
         parent = path[:-1] or ["root"]
         budgets = _split_budget(nodes.withColumn("root", F.lit(0)), parent).select(*path, "budget")
     return budgets
@@ -76,14 +74,15 @@ def mix_documents(
     docs: DataFrame,
     weights: Mapping[tuple[str, ...], float],
     levels: Sequence[str] = ("domain", "lang", "source"),
-    budget: float | None = None,
+    size: float = 1.0,
     max_epochs: int = 4,
     seed: int = 0,
 ) -> DataFrame:
     """The documents of the mixture, each with ``n_epochs``, the times it is read.
 
     ``weights`` maps paths such as ``("web", "en")`` to weights among siblings; unnamed nodes
-    weigh 1, and a weight of 0 leaves a node out. Each leaf reads whole epochs of its documents
+    weigh 1, and a weight of 0 leaves a node out. The mixture has ``size`` tokens for each token
+    of the corpus, or fewer if ``max_epochs`` of all documents do not suffice. Each leaf reads whole epochs of its documents
     while its budget lasts, then the first documents of one more epoch, in an order shuffled by
     ``seed`` and epoch, up to the one that uses the budget up. Tokens are counted in words.
 
@@ -97,7 +96,7 @@ def mix_documents(
         .where("n_tokens > 0")
     )
     leaves = rows.groupBy(*levels).agg(F.sum("n_tokens").alias("tokens"))
-    budgets = leaf_budgets(leaves, levels, weights, budget, max_epochs)
+    budgets = leaf_budgets(leaves, levels, weights, size, max_epochs)
     plans = durable(
         leaves.join(budgets, levels).select(
             *levels, F.floor(F.col("budget") / F.col("tokens") + 1e-9).alias("whole"), "budget", "tokens"

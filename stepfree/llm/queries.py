@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepfree.llm import encoding, exact_dedup, html_text, mixing, quality, sharding, url_filter
+from stepfree.llm import encoding, exact_dedup, html_text, jaccard_join, mixing, quality, sharding, url_filter
 from stepfree.llm.common import read_table, text_or_empty
 
 #: The domain each source is filed under; any other source belongs to the web.
@@ -88,3 +88,8 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the group it belongs to by sharing 90 % of its three-word shingles."""
+    return jaccard_join.link_similar(read_table(spark, data_dir, "documents"), size=3, least=(90, 100))
