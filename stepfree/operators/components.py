@@ -1,11 +1,11 @@
-"""Connected components over group memberships, by iterative min-label propagation.
-
-Nodes that share a group are linked. Instead of emitting every pair inside a
-group, each iteration sends the smallest node label of a group to all its
-members (two aggregations and two joins), which links the same components
-without a quadratic edge list. The loop stops when no label changes; the
-label table is checkpointed to the session's checkpoint folder each round so
-the lineage stays short and a lost executor does not replay every round.
+"""Connected components by contraction.
+
+In every round each node merges into the neighbour (or itself) that comes first in an
+order shuffled anew, and links between merged nodes disappear. A constant share of the
+nodes goes in each round, whatever the ids along a chain, so n linked nodes take about
+log(n) rounds. The loop ends when no link is left. Each round is checkpointed to the
+session's checkpoint folder, so the lineage stays short and a lost executor does not
+replay every round.
 """
 
 from __future__ import annotations
@@ -15,38 +15,52 @@ from pyspark.sql import functions as F
 
 from stepfree.session import checkpoint_root
 
-MAX_ROUNDS = 100
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b); component is its smallest node."""
+    spark = links.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    links = links.where("a <> b").select("a", "b")
+    links = links.union(links.select("b", "a")).distinct().checkpoint()
+    roots = links.select(F.col("a").alias("node")).distinct().withColumn("root", F.col("node"))
+    turn = 0
+    while not links.isEmpty():
+        turn += 1
+        first = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("order"), F.col(c).alias("into"))
+        merged = (
+            links.groupBy("a").agg(F.min(first("b")).alias("best"))
+            .select(F.col("a").alias("root"), F.least("best", first("a"))["into"].alias("into"))
+            .checkpoint()
+        )
+        roots = (
+            roots.join(merged, "root", "left")
+            .select("node", F.coalesce("into", "root").alias("root"))
+            .checkpoint()
+        )
+        ends = [merged.select(F.col("root").alias(c), F.col("into").alias(f"new_{c}")) for c in ("a", "b")]
+        links = (
+            links.join(ends[0], "a").join(ends[1], "b").where("new_a <> new_b")
+            .select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct().checkpoint()
+        )
+    smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
+    return roots.join(smallest, "root").select("node", "component")
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node", group: str = "grp") -> DataFrame:
     """(node, component, component_size); component is the smallest node id in it.
 
-    ``nodes`` has one column ``node``; ``memberships`` has (node, grp) pairs.
+    ``nodes`` has one column ``node``; ``memberships`` has (node, grp) pairs. Nodes that
+    share a group are linked, through the group's smallest node instead of by every pair.
     Nodes without any membership form a component of their own.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    members = memberships.select(F.col(node).alias("node"), F.col(group).alias("grp")).distinct()
-    members = members.checkpoint()
-    labels = nodes.select(F.col(node).alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint()
-    for _ in range(MAX_ROUNDS):
-        group_label = members.join(labels, "node").groupBy("grp").agg(F.min("label").alias("g_label"))
-        offered = members.join(group_label, "grp").groupBy("node").agg(F.min("g_label").alias("offer"))
-        updated = (
-            labels.join(offered, "node", "left")
-            .select(
-                "node",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
-            )
-            .checkpoint()
-        )
-        n_changed = updated.where(F.col("changed")).count()
-        labels = updated.select("node", "label")
-        if n_changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias(node), F.col("label").alias("component"), "component_size"
+    members = memberships.select(F.col(node).alias("b"), F.col(group).alias("grp")).distinct()
+    centres = members.groupBy("grp").agg(F.min("b").alias("a"))
+    linked = component_roots(members.join(centres, "grp"))
+    labels = (
+        nodes.select(F.col(node).alias("node")).distinct()
+        .join(linked, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
     )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias(node), "component", "component_size")
