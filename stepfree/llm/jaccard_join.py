@@ -22,7 +22,30 @@ from stepfree.llm.shingles import SizeClasses, parities, shingle_set
 from stepfree.operators.components import component_roots
 
 #: Documents of a region that all its documents are compared with in one round.
-PIVOTS = 64
+PIVOTS = 256
+
+
+class _Groups:
+    """Which pivots are known to be connected; each new connection is told once."""
+
+    def __init__(self) -> None:
+        self.above: dict[int, int] = {}
+
+    def top(self, key: int) -> int:
+        while (up := self.above.get(key, key)) != key:
+            self.above[key] = key = self.above.get(up, up)
+        return key
+
+    def connect(self, key: int, pivots: list[int]) -> list[tuple[int, int]]:
+        """Links that connect a set and the pivots near it, no more than needed."""
+        tops = sorted({self.top(p) for p in pivots})
+        self.above.update(dict.fromkeys(tops[1:], tops[0]))
+        return [(tops[0], other) for other in [*tops[1:], key]] if tops else []
+
+
+def _links(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    columns = list(zip(*found, strict=True)) or [(), ()]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
 
 
 def _set_key(shingles: np.ndarray) -> int:
@@ -111,33 +134,31 @@ def form_regions(members: DataFrame, least: tuple[int, int]) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = SizeClasses(least)
-        part, pivots, keys, used, bits, allowed = None, np.zeros((0, 0), np.uint8), [], 0, 0, 0
+        part, pivots, keys, used, bits, allowed, groups = None, np.zeros((0, 0), np.uint8), [], 0, 0, 0, _Groups()
         for batch in batches:
-            a, b = [], []
+            found: list[tuple[int, int]] = []
             for here, key, odd in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
                 if here != part:
-                    part, keys, used = here, [], 0
+                    part, keys, used, groups = here, [], 0, _Groups()
                     allowed = classes.allowance(here)
                     bits = _bits(classes.smallest(here))
                     pivots = np.zeros((4, bits // 8), np.uint8)
                 own = _fold(np.frombuffer(odd.as_py(), np.uint8), bits)
                 away = np.bitwise_count(pivots[:used] ^ own).sum(axis=1)
-                near = np.flatnonzero(2 * away <= 3 * allowed)
-                a += [keys[k] for k in near]
-                b += [key] * len(near)
+                found += groups.connect(key, [keys[k] for k in np.flatnonzero(2 * away <= 3 * allowed)])
                 if not used or 2 * away.min() > allowed:
                     if used == len(pivots):
                         pivots = np.vstack([pivots, np.zeros_like(pivots)])
                     pivots[used] = own
                     keys.append(key)
                     used += 1
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+            yield _links(found)
 
     return rows.mapInArrow(link, "a long, b long").distinct()
 
 
 def compare_with_pivots(sets: DataFrame, pivots: DataFrame, least: tuple[int, int]) -> DataFrame:
-    """Links (a, b) between each region's pivots and all its sets that are similar to them.
+    """Links (a, b) that connect each region's pivots with all its sets similar to them.
 
     A region with more than 5,000 sets is compared in several tasks, each with all pivots.
     """
@@ -149,13 +170,13 @@ def compare_with_pivots(sets: DataFrame, pivots: DataFrame, least: tuple[int, in
     rows = pivots.union(others).repartition("region", "share").sortWithinPartitions("region", "share", "kind")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, keys, sets_of, ready = None, [], [], None
+        now, keys, sets_of, ready, groups = None, [], [], None, _Groups()
         for batch in batches:
-            a, b = [], []
+            links: list[tuple[int, int]] = []
             columns = (batch.column(k).to_pylist() for k in range(4))
             for region, share, kind, key, packed in zip(*columns, batch.column(4), strict=True):
                 if (region, share) != now:
-                    now, keys, sets_of, ready = (region, share), [], [], None
+                    now, keys, sets_of, ready, groups = (region, share), [], [], None, _Groups()
                 shingles = np.frombuffer(packed.as_py(), np.uint64)
                 if not kind:
                     keys.append(key)
@@ -172,9 +193,8 @@ def compare_with_pivots(sets: DataFrame, pivots: DataFrame, least: tuple[int, in
                 places = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
                 shared = np.bincount(owner[places], minlength=len(keys))
                 found = np.flatnonzero(shared * least[1] >= (lengths + len(shingles) - shared) * least[0])
-                a += [keys[k] for k in found]
-                b += [key] * len(found)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+                links += groups.connect(key, [keys[k] for k in found if keys[k] != key])
+            yield _links(links)
 
     return rows.mapInArrow(compare, "a long, b long").where("a <> b")
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepfree.llm import encoding, exact_dedup, html_text, jaccard_join, mixing, quality, sharding, url_filter
+from stepfree.llm import encoding, exact_dedup, html_text, jaccard_join, mixing, quality, repeats, sharding, url_filter
 from stepfree.llm.common import read_table, text_or_empty
 
 #: The domain each source is filed under; any other source belongs to the web.
@@ -93,3 +93,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the group it belongs to by sharing 90 % of its three-word shingles."""
     return jaccard_join.link_similar(read_table(spark, data_dir, "documents"), size=3, least=(90, 100))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages of 400 bytes that occur elsewhere, as a digest."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -8,7 +8,7 @@ import xxhash
 _MULTIPLY = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit numbers over all others."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -28,7 +28,7 @@ def shingle_set(text: bytes, size: int) -> np.ndarray:
     n = max(1, len(words) - size + 1)
     out = np.zeros(n, np.uint64)
     for k in range(min(size, len(words))):
-        out = _mix(out * _MULTIPLY + hashes[k : k + n])
+        out = mix(out * _MULTIPLY + hashes[k : k + n])
     return np.unique(out)
 
 
@@ -68,15 +68,15 @@ class SizeClasses:
                 continue
             spare = 2 + k // 6
             parts = k + 1 + spare
-            part = (_mix(shingles + np.uint64(c)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            part = (mix(shingles + np.uint64(c)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
             part = part.astype(np.int64)
             order = np.argsort(part, kind="stable")
             sums = np.zeros(parts, np.uint64)
             filled, starts, sizes = np.unique(part[order], return_index=True, return_counts=True)
-            sums[filled] = np.add.reduceat(_mix(shingles[order] ^ _MULTIPLY), starts)
+            sums[filled] = np.add.reduceat(mix(shingles[order] ^ _MULTIPLY), starts)
             telling = filled[sizes > 1]
             chosen = telling if parts - len(telling) <= spare else np.arange(parts)
-            keys = _mix(sums[chosen] * _MULTIPLY + _mix(np.uint64(c << 32) + chosen.astype(np.uint64)))
+            keys = mix(sums[chosen] * _MULTIPLY + mix(np.uint64(c << 32) + chosen.astype(np.uint64)))
             out.append(keys & ~np.uint64(255) | np.uint64(c))
         return np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
 
