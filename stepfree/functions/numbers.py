@@ -20,7 +20,7 @@ MEASURE_TRIM = " \t\r\n"
 LENIENT_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Digits, optionally followed by '.' and zeros: '71410' and '71410.0'.
-STRICT_INTEGER = r"^[0-9]+(\.0+)?$"
+STRICT_INTEGER = r"^[0-9]+(\.0+)?\z"
 
 
 def lenient_number(col: Column | str) -> Column:

@@ -8,10 +8,6 @@ value then knows the block of ranks it covers, and the values at the ranks a
 quantile needs are picked with a filtered aggregate. No task ever holds more
 than its own range of distinct values.
 
-When the values take few distinct values (a count of taps has a small
-domain), the (value, count) pairs are small enough for one weighted
-percentile aggregate; the ranged path is taken only beyond a checked bound.
-
 The interpolation is the usual one: position ``p * (n - 1)`` in the sorted
 values, linear between the two neighbouring values.
 """
@@ -21,21 +17,19 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stepfree.session import parallelism
-
-# Distinct values up to which one task merges the (value, count) pairs
-# directly; beyond it the ranks are worked out range by range.
-SMALL_DOMAIN = 1_000_000
+from stepfree.session import checkpoint_root, parallelism
 
 
 def rank_blocks(freq: DataFrame) -> DataFrame:
     """(value, count, first rank, last rank) for a (value ``v``, count ``c``) table."""
-    parts = max(1, parallelism(freq.sparkSession))
-    ranged = freq.repartitionByRange(parts, "v").withColumn("_part", F.spark_partition_id())
+    spark = freq.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    # counts and offsets must come from the same ranges
+    ranged = freq.repartitionByRange(parallelism(spark), "v").withColumn("_part", F.spark_partition_id()).checkpoint()
     running = Window.partitionBy("_part").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_cum", F.sum("c").over(running))
     sizes = local.groupBy("_part").agg(F.sum("c").alias("_size"))
@@ -51,35 +45,24 @@ def rank_blocks(freq: DataFrame) -> DataFrame:
 
 
 def exact_quantiles(values: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
-    """Exact interpolated quantiles of the non-null values of ``col``; None when there are none.
-
-    The (value, count) table is kept in memory and on disk while the ranks
-    are worked out, and released before returning.
-    """
+    """Exact interpolated quantiles of the non-null values of ``col``; None when there are none."""
     v = F.col(col)
     freq = (
         values.where(v.isNotNull() & ~F.isnan(v))
         .groupBy(v.cast("double").alias("v"))
         .agg(F.count(F.lit(1)).alias("c"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    try:
-        n, k = freq.agg(F.sum("c"), F.count(F.lit(1))).first()
-        n = n or 0
-        if n == 0:
-            return [None for _ in probs]
-        if k <= SMALL_DOMAIN:
-            row = freq.agg(F.percentile("v", list(probs), F.col("c")).alias("q")).first()
-            return [float(q) for q in row["q"]]
-        positions = [p * (n - 1) for p in probs]
-        ranks = sorted({r for pos in positions for r in (math.floor(pos), math.ceil(pos))})
-        picks = [
-            F.min(F.when((F.col("first_rank") <= r) & (F.lit(r) <= F.col("last_rank")), F.col("v"))).alias(f"r{r}")
-            for r in ranks
-        ]
-        row = rank_blocks(freq).agg(*picks).first()
-    finally:
-        freq.unpersist()
+    blocks = rank_blocks(freq)
+    n = blocks.agg(F.sum("c")).first()[0] or 0
+    if n == 0:
+        return [None for _ in probs]
+    positions = [p * (n - 1) for p in probs]
+    ranks = sorted({r for pos in positions for r in (math.floor(pos), math.ceil(pos))})
+    picks = [
+        F.min(F.when((F.col("first_rank") <= r) & (F.lit(r) <= F.col("last_rank")), F.col("v"))).alias(f"r{r}")
+        for r in ranks
+    ]
+    row = blocks.agg(*picks).first()
     at = {r: row[f"r{r}"] for r in ranks}
     out = []
     for pos in positions:

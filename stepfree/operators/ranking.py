@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stepfree.session import parallelism
+from stepfree.session import checkpoint_root, parallelism
 
 def priority_order() -> list[Column]:
     """Worst level first, then busiest, then smallest station id."""
@@ -39,13 +39,18 @@ def global_row_number(df: DataFrame, name: str, order: Sequence[Column], partiti
 
     Rows are range-partitioned by the order and numbered inside each range;
     the per-range counts (one number per partition) are turned into offsets
-    with a tiny window and joined back by partition id. The input is
-    persisted first: range partitioning samples it in a job of its own, and
-    the sample and the numbering then share one computation of the input.
+    with a tiny window and joined back by partition id. The ranges are written
+    to the checkpoint folder first: numbers and offsets must come from the
+    same ranges, and a second range partitioning may cut them elsewhere.
     """
-    n = partitions or parallelism(df.sparkSession)
-    ranged = df.persist().repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ranged = ranged.withColumn("_part", F.spark_partition_id())
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    ranged = (
+        df.repartitionByRange(partitions or parallelism(spark), *order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
+    )
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )

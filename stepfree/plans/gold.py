@@ -18,6 +18,7 @@ is range-partitioned by priority and offset per range.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -35,8 +36,7 @@ from stepfree.operators.relational import (
     sum_or_zero,
     worst_level,
 )
-from stepfree.plans.layout import layer_path
-from stepfree.session import fresh_folder
+from stepfree.plans.layout import ALL_PERIODS, layer_path
 from stepfree.plans.silver import rated_bridge, silver_plan
 from stepfree.sinks.layers import LayerReport, register_external_table, write_layer
 from stepfree.sources import tables
@@ -131,14 +131,20 @@ class GoldRun:
 def write_silver_and_gold(
     spark: SparkSession, inputs: Inputs, data_dir: str, period: str = DEFAULT_PERIOD, label: str = ""
 ) -> GoldRun:
-    """Replace the Silver and Gold layers built from ``inputs`` and report both."""
+    """Write the Silver and Gold layers built from ``inputs`` and report both.
+
+    Each Gold gets a new folder, and the SQL table, once registered, is switched to it
+    in one catalog update: it always reads the latest Gold, never one half written.
+    """
     silver_report = write_layer(
         silver_plan(inputs.taps, inputs.areas, inputs.ratings, period),
-        layer_path(spark, data_dir, "silver", label, period),
+        layer_path(spark, data_dir, "silver", label, period or ALL_PERIODS),
         "silver",
     )
-    ordered = gold_plan(inputs, period).orderBy("rank_priorite")
-    gold_report = write_layer(ordered, layer_path(spark, data_dir, "gold", label, period), "gold")
+    folder = f"{layer_path(spark, data_dir, 'gold', label, period or ALL_PERIODS)}/{uuid.uuid4().hex[:12]}"
+    gold_report = write_layer(gold_plan(inputs, period), folder, "gold")
+    if spark.catalog.tableExists(GOLD_TABLE):
+        register_external_table(spark, GOLD_TABLE, folder)
     return GoldRun(spark.read.parquet(gold_report.path), [silver_report, gold_report])
 
 
@@ -153,16 +159,9 @@ def build_gold(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD)
 
 
 def register_gold_table(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Write Gold, publish it as an immutable copy and point ``pmr_priority_ranking`` at it.
-
-    Gold is one row per station, so the published copy is small. Each run
-    publishes a new folder and switches the table to it in one catalog
-    update; readers never see a Gold folder half rewritten.
-    """
+    """Write Gold and point the SQL table ``pmr_priority_ranking`` at it; later Golds follow."""
     run = run_gold_job(spark, data_dir, period)
-    published = fresh_folder(spark, f"{GOLD_TABLE}-{period}")
-    write_layer(run.gold.orderBy("rank_priorite"), published, "gold_published")
-    register_external_table(spark, GOLD_TABLE, published)
+    register_external_table(spark, GOLD_TABLE, run.reports[-1].path)
     return spark.sql(f"SELECT * FROM {GOLD_TABLE}")
 
 

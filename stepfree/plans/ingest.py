@@ -30,23 +30,44 @@ BRONZE_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in TAP_FIELDS]
     + [T.StructField("src_file", T.StringType())]
 )
+#: Members written and logged together, about; an interrupted run repeats no more than these.
+MEMBERS_PER_COMMIT = 200
 LOG_SCHEMA = "src_file string, member string, path string, modificationTime timestamp, n_rows bigint"
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     """Bronze tap rows in their documented column order (all text but ``src_row``)."""
-    return spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path).select(*TAP_COLUMNS)
+    return bronze_taps(spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path))
+
+
+def bronze_taps(stored: DataFrame) -> DataFrame:
+    """Stored Bronze rows without the marks that ``replace_members`` leaves."""
+    return stored.where("src_row is not null").select(*TAP_COLUMNS)
 
 
 def write_bronze(rows: DataFrame, bronze_path: str) -> LayerReport:
-    """Replace the Bronze dataset of every member present in ``rows``.
+    """Replace all of Bronze by ``rows``; members that are no longer landed disappear.
 
     Rows are written by the tasks that parsed them (no shuffle); each task
     writes one file per member it holds.
     """
-    return write_layer(
-        rows.select("src_row", *TAP_FIELDS, "src_file"), bronze_path, "bronze", partition_by=["src_file"]
-    )
+    return _write(rows, bronze_path, keep_others=False)
+
+
+def replace_members(rows: DataFrame, members: DataFrame, bronze_path: str) -> LayerReport:
+    """Replace the Bronze datasets of ``members`` (src_file) by ``rows``, and leave the others.
+
+    A write replaces only the partitions it puts rows into, so each member also gets one
+    row without a line number. A member delivered without data rows thus loses its old ones.
+    """
+    nothing = [F.lit(None).cast("long").alias("src_row"), *[F.lit(None).cast("string").alias(c) for c in TAP_FIELDS]]
+    marks = members.select("src_file", *nothing)
+    return _write(rows.select("src_file", "src_row", *TAP_FIELDS).unionByName(marks), bronze_path, keep_others=True)
+
+
+def _write(rows: DataFrame, bronze_path: str, keep_others: bool) -> LayerReport:
+    rows = rows.select("src_row", *TAP_FIELDS, "src_file")
+    return write_layer(rows, bronze_path, "bronze", partition_by=["src_file"], keep_others=keep_others)
 
 
 def bronze_location(spark: SparkSession, data_dir: str, label: str = "") -> str:
@@ -98,11 +119,11 @@ def commit_members(spark: SparkSession, landed: DataFrame, todo: DataFrame, bron
     rows = archives.scan_tap_rows(landed, members=todo.select("path", "member")).select(
         bronze_key("member").alias("src_file"), "src_row", *TAP_FIELDS
     )
-    write_bronze(rows, bronze_path)
+    replace_members(rows, todo.select("src_file"), bronze_path)
     written = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path).join(
         todo.select("src_file"), "src_file", "left_semi"
     )
-    counts = written.groupBy("src_file").agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = written.groupBy("src_file").agg(F.count("src_row").alias("n_rows"))
     entries = todo.join(counts, "src_file", "left").select(
         "src_file", "member", "path", "modificationTime",
         F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
@@ -120,8 +141,10 @@ def resume_archive_ingest(spark: SparkSession, landed: DataFrame, bronze_path: s
     todo = todo.cache()
     n_todo = todo.count()
     n_skip = winners.count() - n_todo
-    if n_todo:
-        commit_members(spark, landed, todo, bronze_path, log_path)
+    groups = -(-n_todo // MEMBERS_PER_COMMIT)
+    for k in range(groups):
+        part = todo.where(F.pmod(F.xxhash64("src_file"), F.lit(groups)) == k)
+        commit_members(spark, landed, part, bronze_path, log_path)
     todo.unpersist()
     keys = winners.select("src_file")
     bronze = read_bronze(spark, bronze_path).join(keys, "src_file", "left_semi")
@@ -136,8 +159,8 @@ def apply_delivery(spark: SparkSession, landed: DataFrame, bronze_path: str, aft
     Bronze rows untouched.
     """
     delivery = landed.where(F.col("modificationTime") > F.lit(after))
-    rows = archives.bronze_rows(delivery)
-    write_bronze(rows, bronze_path)
+    members = archives.winning_members(archives.list_tap_members(delivery)).select(bronze_key("member").alias("src_file"))
+    replace_members(archives.bronze_rows(delivery), members, bronze_path)
     return read_bronze(spark, bronze_path)
 
 
@@ -153,13 +176,7 @@ def upsert_member_partitions(spark: SparkSession, data_dir: str, cutoff: datetim
         cutoff = first or datetime(1970, 1, 1)
     path = bronze_location(spark, data_dir, "upsert")
     initial = landed.where(F.col("modificationTime") <= F.lit(cutoff))
-    write_layer(
-        archives.bronze_rows(initial).select("src_row", *TAP_FIELDS, "src_file"),
-        path,
-        "bronze",
-        partition_by=["src_file"],
-        mode="overwrite",
-    )
+    write_bronze(archives.bronze_rows(initial), path)
     return apply_delivery(spark, landed, path, cutoff)
 
 

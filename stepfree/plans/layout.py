@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 from stepfree.session import dataset_label, lake_root
 
+#: Folder of a layer built from the files of all periods at once.
+ALL_PERIODS = "all-periods"
+
 
 def layer_path(spark: SparkSession, data_dir: str, layer: str, *parts: str) -> str:
     """Folder of one layer for one input folder, e.g. ``<lake>/<input>/gold/2024``.

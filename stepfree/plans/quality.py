@@ -23,7 +23,7 @@ from stepfree.operators.cleaning import (
     period_rows,
 )
 from stepfree.operators.relational import broadcast_if_bounded, sum_or_zero
-from stepfree.plans.layout import layer_path
+from stepfree.plans.layout import ALL_PERIODS, layer_path
 from stepfree.sources import tables
 
 # Verdicts of the tap-row validation, in the order the checks run.
@@ -248,7 +248,7 @@ def run_validation(spark: SparkSession, data_dir: str, period: str = DEFAULT_PER
         F.count_if(F.col("valid")).alias("valid"),
         *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS],
     )
-    path = layer_path(spark, data_dir, "validated", period)
+    path = layer_path(spark, data_dir, "validated", period or ALL_PERIODS)
     observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("status").parquet(path)
     counts = {k: int(v) for k, v in obs.get.items()}
     written = spark.read.parquet(path)

@@ -20,7 +20,7 @@ from stepfree.operators.cleaning import (
     clean_tap_counts,
 )
 from stepfree.operators.relational import broadcast_if_bounded, join_fact_bridge, join_ratings
-from stepfree.plans.layout import layer_path
+from stepfree.plans.layout import ALL_PERIODS, layer_path
 from stepfree.sinks.layers import LayerReport, write_layer
 from stepfree.sources import tables
 
@@ -68,7 +68,7 @@ def silver_plan(
 def write_silver(
     spark: SparkSession, silver: DataFrame, data_dir: str, period: str = DEFAULT_PERIOD
 ) -> LayerReport:
-    return write_layer(silver, layer_path(spark, data_dir, "silver", period), "silver")
+    return write_layer(silver, layer_path(spark, data_dir, "silver", period or ALL_PERIODS), "silver")
 
 
 def build_silver(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:

@@ -40,18 +40,19 @@ def write_layer(
     layer: str,
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
+    keep_others: bool = True,
 ) -> LayerReport:
     """Write ``df`` as Parquet at ``path``, replacing earlier output.
 
     With ``partition_by`` the write replaces only the partitions present in
     ``df`` (dynamic partition overwrite, set on the writer itself so it does
-    not depend on the session).
+    not depend on the session), unless ``keep_others`` is false.
     """
     obs = Observation(f"rows_{layer}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").partitionBy(*partition_by)
     writer.parquet(path)
     report = LayerReport(layer, path, int(obs.get["rows"]), len(df.columns))
     log.info("%s", report)

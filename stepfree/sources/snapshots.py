@@ -35,6 +35,16 @@ def object_text(content: Column) -> Column:
     return F.regexp_replace(text, "^\\x{FEFF}", "")
 
 
+def parse_records(schema: T.DataType | str) -> Column:
+    """The records of a JSON object; one that is cut off or not UTF-8 stops the job."""
+    records = F.coalesce(
+        F.from_json(object_text(F.col("content")), schema),
+        F.raise_error(F.concat(F.lit("unreadable JSON snapshot: "), "path")),
+    )
+    # Spark may parse before it drops the objects that are no snapshots
+    return F.when(F.col("path").endswith(".json"), records)
+
+
 def snapshot_objects(landed: DataFrame, mark: str = "snapshot-") -> DataFrame:
     """Landed JSON objects whose path contains ``mark``."""
     return landed.where(F.col("path").endswith(".json") & F.col("path").contains(mark))
@@ -43,7 +53,7 @@ def snapshot_objects(landed: DataFrame, mark: str = "snapshot-") -> DataFrame:
 def scan_json_records(landed: DataFrame, mark: str = "snapshot-") -> DataFrame:
     """One row per record of each JSON snapshot array, with its 0-based position."""
     parsed = snapshot_objects(landed, mark).select(
-        "path", F.from_json(object_text(F.col("content")), RECORD_SCHEMA).alias("records")
+        "path", parse_records(RECORD_SCHEMA).alias("records")
     )
     return parsed.select("path", F.posexplode("records").alias("record_index", "r")).select(
         "path",
@@ -55,7 +65,7 @@ def scan_json_records(landed: DataFrame, mark: str = "snapshot-") -> DataFrame:
 def snapshot_maps(landed: DataFrame, mark: str) -> DataFrame:
     """Records of the snapshots as key-to-text maps, keeping every key present."""
     parsed = snapshot_objects(landed, mark).select(
-        "path", F.from_json(object_text(F.col("content")), "array<map<string,string>>").alias("records")
+        "path", parse_records("array<map<string,string>>").alias("records")
     )
     return parsed.select(
         "path", F.posexplode("records").alias("record_index", "record")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepfree.functions.text import bronze_key
-from stepfree.plans.ingest import BRONZE_SCHEMA, write_bronze
+from stepfree.plans.ingest import BRONZE_SCHEMA, bronze_taps, replace_members
 from stepfree.sources import archives, tables
 from stepfree.sources.tables import TAP_COLUMNS, TAP_FIELDS, read_parquet_or_empty
 from stepfree.streaming.common import run_to_end, stream_folders, stream_table
@@ -57,7 +57,7 @@ def ingest_batch(objects: DataFrame, bronze_path: str, registry_path: str, batch
         rows = archives.scan_tap_rows(objects, members=todo.select("path", "member")).select(
             bronze_key("member").alias("src_file"), "src_row", *TAP_FIELDS
         )
-        write_bronze(rows, bronze_path)
+        replace_members(rows, todo.select("src_file"), bronze_path)
         todo.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(registry_path)
     todo.unpersist()
     objects.unpersist()
@@ -75,4 +75,4 @@ def stream_ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
         ingest_batch(df, bronze_path, registry_path, batch_id)
 
     run_to_end(landed, checkpoint, sink)
-    return read_parquet_or_empty(spark, bronze_path, BRONZE_SCHEMA).select(*TAP_COLUMNS)
+    return bronze_taps(read_parquet_or_empty(spark, bronze_path, BRONZE_SCHEMA))

@@ -123,7 +123,7 @@ def test_resume_after_partial_write(spark, scratch):
     _, todo = ingest.pending_members(spark, objs, log_path)
     ingest.commit_members(spark, objs, todo.where(F.col("src_file") == "2024_S1_NB_FER.parquet"), bronze_path, log_path)
     partial = archives.bronze_rows(objs).where((F.col("src_file") == "2024_T3_NB_FER.parquet") & (F.col("src_row") == 1))
-    ingest.write_bronze(partial, bronze_path)
+    ingest.replace_members(partial, partial.select("src_file"), bronze_path)
     run = ingest.resume_archive_ingest(spark, objs, bronze_path, log_path)
     assert (run.written, run.skipped) == (1, 1)
     assert run.bronze.count() == 6

@@ -1,4 +1,4 @@
-"""Operators with more than one execution path, checked path by path."""
+"""Operators that work range by range or round by round, against simple versions."""
 
 from __future__ import annotations
 
@@ -21,9 +21,7 @@ def skewed_values(spark):
     return spark.createDataFrame(rows, "v double")
 
 
-@pytest.mark.parametrize("small_domain", [1_000_000, 3])
-def test_exact_quantiles_both_paths(spark, skewed_values, small_domain, monkeypatch):
-    monkeypatch.setattr(quantiles, "SMALL_DOMAIN", small_domain)
+def test_exact_quantiles(spark, skewed_values):
     probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
     got = quantiles.exact_quantiles(skewed_values, "v", probs)
     want = skewed_values.agg(F.percentile("v", probs)).first()[0]
@@ -64,3 +62,21 @@ def test_connected_components_link_through_groups(spark):
         "a": ("a", 3), "b": ("a", 3), "c": ("a", 3),
         "d": ("d", 2), "e": ("d", 2), "f": ("f", 1),
     }
+
+
+def test_exact_quantiles_of_many_values(spark):
+    values = spark.range(200_000).select((F.xxhash64("id") % 10_000_019).cast("double").alias("v"))
+    probs = [0.25, 0.5, 0.75]
+    assert quantiles.exact_quantiles(values, "v", probs) == pytest.approx(values.agg(F.percentile("v", probs)).first()[0])
+
+
+def test_ranks_of_many_rows_are_complete(spark):
+    df = spark.range(100_000).select("id", (F.xxhash64("id") % 1000).alias("a"))
+    ranks = global_row_number(df, "rank", [F.col("a").asc(), F.col("id").asc()])
+    assert ranks.agg(F.min("rank"), F.max("rank"), F.count_distinct("rank")).first()[:] == (1, 100_000, 100_000)
+
+
+def test_long_chain_is_one_component(spark):
+    nodes = spark.range(300).select(F.col("id").alias("node"))
+    pairs = spark.range(299).select(F.col("id").alias("grp"), F.explode(F.array("id", F.col("id") + 1)).alias("node"))
+    assert {r[:] for r in connected_components(nodes, pairs).select("component", "component_size").distinct().collect()} == {(0, 300)}
