@@ -38,9 +38,11 @@ class _Groups:
 
     def connect(self, key: int, pivots: list[int]) -> list[tuple[int, int]]:
         """Links that connect a set and the pivots near it, no more than needed."""
-        tops = sorted({self.top(p) for p in pivots})
-        self.above.update(dict.fromkeys(tops[1:], tops[0]))
-        return [(tops[0], other) for other in [*tops[1:], key]] if tops else []
+        if not pivots:
+            return []
+        first, *others = sorted({self.top(p) for p in pivots})
+        self.above.update(dict.fromkeys(others, first))
+        return [(first, other) for other in [*others, key]]
 
 
 def _links(found: list[tuple[int, int]]) -> pa.RecordBatch:
