@@ -22,7 +22,7 @@ from stepfree.llm.shingles import SizeClasses, parities, shingle_set
 from stepfree.operators.components import component_roots
 
 #: Documents of a region that all its documents are compared with in one round.
-PIVOTS = 256
+PIVOTS = 512
 
 
 class _Groups:
