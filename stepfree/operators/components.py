@@ -1,16 +1,16 @@
 """Connected components by contraction.
 
-In every round each node merges into the neighbour (or itself) that comes first in an
-order shuffled anew, and links between merged nodes disappear. A constant share of the
-nodes goes in each round, whatever the ids along a chain, so n linked nodes take about
-log(n) rounds. The loop ends when no link is left. Each round is checkpointed to the
+In every round each node merges into the neighbour (or itself) with the most links, and
+links between merged nodes disappear: a hub takes in all around it at once. Among equals,
+as along a chain, an order shuffled anew decides, so a constant share of the nodes goes
+in each round and n linked nodes take about log(n) rounds. The loop ends when no link is left. Each round is checkpointed to the
 session's checkpoint folder, so the lineage stays short and a lost executor does not
 replay every round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepfree.session import checkpoint_root
@@ -27,10 +27,11 @@ def component_roots(links: DataFrame) -> DataFrame:
     turn = 0
     while not links.isEmpty():
         turn += 1
-        first = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("order"), F.col(c).alias("into"))
+        first = lambda size, c: F.struct((-F.col(size)).alias("size"), F.xxhash64(F.lit(turn), c).alias("order"), F.col(c).alias("into"))
         merged = (
-            links.groupBy("a").agg(F.min(first("b")).alias("best"))
-            .select(F.col("a").alias("root"), F.least("best", first("a"))["into"].alias("into"))
+            links.withColumn("n", F.count("*").over(Window.partitionBy("b")))
+            .groupBy("a").agg(F.min(first("n", "b")).alias("best"), F.count("*").alias("own"))
+            .select(F.col("a").alias("root"), F.least("best", first("own", "a"))["into"].alias("into"))
             .checkpoint()
         )
         roots = (
