@@ -116,7 +116,9 @@ def test_similar_texts(docs, texts, empty, size, least):
     assert jaccard_join.link_similar(empty).count() == 0
 
 
-def test_repeated_passages(docs, texts, empty):
+@pytest.mark.parametrize("crowd", [1, repeats.CROWD])
+def test_repeated_passages(docs, texts, empty, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[k : k + 400] for d in data for k in range(len(d) - 399))
     for row in repeats.remove_repeats(docs).collect():
