@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepfree.llm.common import stored, text_or_empty
+from stepfree.llm.common import attach_groups, stored, text_or_empty
 from stepfree.llm.shingles import mix
 
 #: Batches that documents are dealt into when a whole corpus is indexed at once.
@@ -192,11 +192,12 @@ def find_repeats(docs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     stretches with segments of the same anchor, of which each distinct one is compared once.
     """
     found = stored(find_segments(docs, length))
-    repeated = index_segments(found).where("n > 1").select("gram", (F.col("low") < F.col("high")).alias("mixed"))
-    hits = stored(found.join(repeated, "gram"))
+    repeated = stored(index_segments(found).where("n > 1").select("gram", "n", (F.col("low") < F.col("high")).alias("mixed")))
+    hits = stored(attach_groups(found, repeated, "gram", "n").drop("n"))
     mixed = hits.where("mixed")
     kinds = stored(mixed.groupBy("gram", "content").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("at")))
-    spans = hits.where("not mixed").unionByName(mixed.join(kinds.where("n > 1"), ["gram", "content"], "left_semi").select(hits.columns))
+    copies = attach_groups(mixed, kinds.where("n > 1").select("content", "n"), "content", "n")
+    spans = hits.where("not mixed").unionByName(copies.drop("n"))
 
     grams = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("least = 1")
     places = stored(kinds.join(grams, "gram").select("gram", "at.*", (F.col("n") == 1).alias("open"), (F.col("kinds") > CROWD).alias("crowded")))
