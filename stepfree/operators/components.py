@@ -3,9 +3,9 @@
 In every round each node merges into the neighbour (or itself) with the most links, and
 links between merged nodes disappear: a hub takes in all around it at once. Among equals,
 as along a chain, an order shuffled anew decides, so a constant share of the nodes goes
-in each round and n linked nodes take about log(n) rounds. The loop ends when no link is left. Each round is checkpointed to the
-session's checkpoint folder, so the lineage stays short and a lost executor does not
-replay every round.
+in each round and n linked nodes take about log(n) rounds. The loop ends when no link is
+left. The merges and links of each round are checkpointed to the session's checkpoint
+folder, so a lost executor does not replay every round; nodes follow all merges at the end.
 """
 
 from __future__ import annotations
@@ -34,16 +34,13 @@ def component_roots(links: DataFrame) -> DataFrame:
             .select(F.col("a").alias("root"), F.least("best", first("own", "a"))["into"].alias("into"))
             .checkpoint()
         )
-        roots = (
-            roots.join(merged, "root", "left")
-            .select("node", F.coalesce("into", "root").alias("root"))
-            .checkpoint()
-        )
+        roots = roots.join(merged, "root", "left").select("node", F.coalesce("into", "root").alias("root"))
         ends = [merged.select(F.col("root").alias(c), F.col("into").alias(f"new_{c}")) for c in ("a", "b")]
         links = (
             links.join(ends[0], "a").join(ends[1], "b").where("new_a <> new_b")
             .select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct().checkpoint()
         )
+    roots = roots.checkpoint()
     smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
     return roots.join(smallest, "root").select("node", "component")
 

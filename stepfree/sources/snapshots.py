@@ -35,7 +35,7 @@ def object_text(content: Column) -> Column:
     return F.regexp_replace(text, "^\\x{FEFF}", "")
 
 
-def parse_records(schema: T.DataType | str) -> Column:
+def parse_records(schema: str) -> Column:
     """The records of a JSON object; one that is cut off or not UTF-8 stops the job."""
     records = F.coalesce(
         F.from_json(object_text(F.col("content")), schema),
