@@ -207,17 +207,15 @@ def join_regions(sets: DataFrame, least: tuple[int, int]) -> DataFrame:
     After each round, whatever lies outside the largest component of its region must have been
     a pivot: then no link between two components can have been missed.
     """
-    state = sets.select("region", "key", F.col("key").alias("component"))
-    done = links = None
+    state = sets.select("region", "key", F.col("key").alias("component"), F.lit(False).alias("compared"))
+    links = None
     while True:
         largest = (
             state.groupBy("region", "component").agg(F.count("*").alias("n"))
             .groupBy("region").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.sum("n").alias("all"))
         )
         # before the first round each set is a component, and the largest is as good as any
-        open_sets = state.join(largest, "region").where("all > 1 and component <> largest").select("region", "key")
-        if done is not None:
-            open_sets = open_sets.join(done, "key", "left_anti")
+        open_sets = state.where(~F.col("compared")).join(largest, "region").where("all > 1 and component <> largest")
         place = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("key")))
         chosen = durable(open_sets.withColumn("place", place).where(F.col("place") <= PIVOTS).select("region", "key"))
         if chosen.isEmpty():
@@ -225,11 +223,10 @@ def join_regions(sets: DataFrame, least: tuple[int, int]) -> DataFrame:
         active = sets.join(chosen.select("region").distinct(), "region", "left_semi")
         found = compare_with_pivots(active, sets.join(chosen.select("key"), "key", "left_semi"), least)
         links = durable(found if links is None else links.union(found))
-        done = chosen.select("key") if done is None else durable(done.union(chosen.select("key")))
-        linked = component_roots(links)
+        linked = component_roots(links).select(F.col("node").alias("key"), F.col("component").alias("joined"))
         state = durable(
-            sets.select("region", "key").join(linked.select(F.col("node").alias("key"), "component"), "key", "left")
-            .select("region", "key", F.coalesce("component", "key").alias("component"))
+            state.join(linked, "key", "left").join(chosen.select("key", F.lit(True).alias("pivot")), "key", "left")
+            .select("region", "key", F.coalesce("joined", "key").alias("component"), (F.col("compared") | F.col("pivot").isNotNull()).alias("compared"))
         )
 
 
