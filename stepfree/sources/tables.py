@@ -18,6 +18,7 @@ STOP_AREAS = "stop_areas"
 ACCESS_RATINGS = "access_ratings"
 ARCHIVE_INDEX = "archive_index"
 LANDED_FILES = "landed_files"
+RATING_SNAPSHOTS = "rating_snapshots"
 
 # Column order of a tap-count row as stored in Bronze.
 TAP_COLUMNS = [
@@ -89,6 +90,11 @@ def access_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ACCESS_RATINGS)
 
 
+def rating_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings of every snapshot taken, each row with its ``snapshot_at``."""
+    return read_table(spark, data_dir, RATING_SNAPSHOTS)
+
+
 def archive_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ARCHIVE_INDEX)
 
