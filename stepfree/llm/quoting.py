@@ -49,19 +49,20 @@ def link_replies(messages: DataFrame) -> DataFrame:
 def find_threads(links: DataFrame) -> DataFrame:
     """Add ``thread``, the first message that a reply leads back to, and ``depth``, the replies up to it.
 
-    Each round doubles the steps back, so a chain of n replies takes log2(n) rounds.
+    Each round doubles the steps back, so a chain of n replies takes log2(n) rounds. Replies
+    that have reached their first message take no part in later rounds.
     """
-    paths = durable(links.select("conv_id", "turn", "reply_to", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")))
-    while True:
-        back = paths.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("before"), F.col("depth").alias("more"))
-        paths = durable(
-            paths.join(back, ["conv_id", "thread"], "left").select(
-                "conv_id", "turn", "reply_to", F.coalesce("before", "thread").alias("thread"),
-                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("before").isNotNull().alias("moved"),
-            )
+    paths = durable(links.select("conv_id", "turn", "reply_to", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"), F.lit(False).alias("ended")))
+    while not (moving := paths.where("not ended")).isEmpty():
+        back = paths.select(
+            "conv_id", F.col("turn").alias("thread"), F.col("thread").alias("before"), F.col("depth").alias("more"), F.col("ended").alias("last")
         )
-        if paths.where("moved").isEmpty():
-            return paths.drop("moved")
+        moved = moving.drop("ended").join(back, ["conv_id", "thread"], "left").select(
+            "conv_id", "turn", "reply_to", F.coalesce("before", "thread").alias("thread"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("last", F.lit(True)).alias("ended"),
+        )
+        paths = durable(paths.where("ended").unionByName(moved))
+    return paths.drop("ended")
 
 
 def unquote(messages: DataFrame) -> DataFrame:
