@@ -1,7 +1,8 @@
 """From collected documents to a training set of token ids, in five stages.
 
 Each stage reads what the one before it kept. All stages but the last return whole
-documents with the columns they came with.
+documents with the columns they came with. The mixture repeats documents of sources that
+are short, and each repeat is encoded as a row of its own.
 """
 
 from __future__ import annotations
@@ -17,9 +18,6 @@ from stepfree.llm.common import read_table
 from stepfree.llm.queries import MIXTURE, with_domain
 from stepfree.session import checkpoint_root
 
-#: Tokens of the mixture for each token that reaches it.
-MIXTURE_SIZE = 0.9
-
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
@@ -38,9 +36,10 @@ def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents chosen to meet the target weights; repeating any is left to the training run."""
-    chosen = mixing.mix_documents(with_domain(docs), MIXTURE, size=MIXTURE_SIZE, max_epochs=1).select("doc_id")
-    return docs.join(chosen, "doc_id", "left_semi").select(docs.columns)
+    """Documents as often as they are read to meet the target weights, one row for each time."""
+    chosen = mixing.mix_documents(with_domain(docs), MIXTURE)
+    times = chosen.select("doc_id", F.explode(F.array_repeat(F.lit(0), F.col("n_epochs")))).select("doc_id")
+    return docs.join(times, "doc_id").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stepfree.llm import encoding, exact_dedup, html_text, jaccard_join, mixing, quality, quoting, repeats, sharding, url_filter
 
 COLUMNS = "doc_id long, text string, source string, kept string, lang string"
@@ -97,6 +98,16 @@ def test_mixture_moves_shortages_to_siblings(spark, empty):
     assert mixing.mix_documents(empty.withColumn("domain", F.lit("x")), {}).count() == 0
 
 
+def test_mixed_corpus_holds_the_target_weights(spark):
+    sources = ["src0"] * 70 + ["src1"] * 20 + ["src5"] * 10
+    rows = [(i, f"{i} b c d e", s, "mine", "en") for i, s in enumerate(sources * 10)]
+    docs = spark.createDataFrame(rows, COLUMNS).withColumn("n_epochs", F.lit(9))
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    got = Counter(r.source for r in mixed.collect())
+    # of 1,000 texts of like size, web, books and reference get 50, 30 and 20 %
+    assert mixed.columns == docs.columns and all(abs(got[s] - n) <= 1 for s, n in (("src0", 500), ("src1", 300), ("src5", 200)))
+
+
 @pytest.mark.parametrize(("size", "least"), [(3, 90), (5, 80)])
 def test_similar_texts(docs, texts, empty, size, least):
     sets = {}
