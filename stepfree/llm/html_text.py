@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose content is never text.
-_SILENT = "script|style|noscript|template|svg|iframe|object|head|select|textarea|title"
+_SILENT = "script|style|noscript|template|svg|iframe|object|select|textarea|title"
 #: Elements that stay inside a line of text; all others end a block.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
@@ -66,7 +66,7 @@ class _Open(NamedTuple):
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _FURNITURE or (tag == "header" and not in_article):
         return True
-    return tag not in ("html", "body") and any(
+    return tag not in ("html", "head", "body") and any(
         word in _FURNITURE_NAMES for names in _NAMES.findall(attributes) for word in _WORD.findall(names.lower())
     )
 

@@ -174,6 +174,12 @@ def test_page_text(spark):
     assert got == {1: ("A & B\nFirst bold words\nShort.", 29), 2: ("", 0), 3: ("", 0)}
 
 
+@pytest.mark.parametrize("head", ["<head>", "<head id=header>"])
+def test_page_text_after_an_open_head(head):
+    page = f"<html>{head}<title>T</title><meta charset=utf-8><style>p {{}}</style><body><article><h1>A</h1><p>First bold words.</p></article>"
+    assert html_text.main_text(page, html_text.default_tree()) == "A\nFirst bold words."
+
+
 def test_replies_lose_their_quotations(spark):
     rows = [
         (1, 0, "a", "Hello there\nHow are you"), (1, 1, "b", "> how  are you\nFine"), (1, 2, "a", ">> How are you\n> Fine\nGood"),
