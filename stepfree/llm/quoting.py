@@ -30,20 +30,32 @@ def quoted_lines(messages: DataFrame) -> DataFrame:
     )
 
 
-def link_replies(messages: DataFrame) -> DataFrame:
+def find_originals(messages: DataFrame) -> DataFrame:
+    """One row per message and distinct quoted line that an earlier message has: ``level``, ``key``, ``source`` and ``n``.
+
+    A line quoted n times comes from the latest earlier message of the conversation that
+    has it quoted n - 1 times, so a line quoted once is found among a message's own words.
+    """
+    lines = quoted_lines(messages).groupBy("conv_id", "turn", "level", "key").agg(F.count("*").alias("n"))
+    original = F.struct(F.col("level").alias("depth"), F.lit(False).alias("quoted"))
+    quotation = F.struct((F.col("level") - 1).alias("depth"), F.lit(True).alias("quoted"))
+    roles = F.when(F.col("level") == 0, F.array(original)).otherwise(F.array(original, quotation))
+    rows = lines.withColumn("turn", F.col("turn").cast("long")).select("*", F.inline(roles))
+    earlier = Window.partitionBy("conv_id", "key", "depth").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    found = rows.withColumn("source", F.max(F.when(~F.col("quoted"), F.col("turn"))).over(earlier))
+    return found.where("quoted and source is not null").select("conv_id", "turn", "level", "key", "source", "n")
+
+
+def link_replies(originals: DataFrame) -> DataFrame:
     """``conv_id``, ``turn`` and ``reply_to``, for messages that quote an earlier one.
 
-    A line quoted once comes from the latest earlier message of the conversation that has it
-    among its own words; the message with most such lines is the one replied to, the
-    latest of them if several have as many.
+    The message that most quoted lines come from is the one replied to, the latest of them
+    if several have as many. Only the lowest level found counts, as several replies can
+    quote the same older lines.
     """
-    lines = quoted_lines(messages).where("level <= 1").groupBy("conv_id", "turn", "level", "key").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("conv_id", "key").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
-    found = lines.withColumn("turn", F.col("turn").cast("long")).withColumn(
-        "source", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier)
-    )
-    votes = found.where("level = 1 and source is not null").groupBy("conv_id", "turn", "source").agg(F.sum("n").alias("n"))
-    return votes.groupBy("conv_id", "turn").agg(F.max(F.struct("n", "source"))["source"].alias("reply_to"))
+    votes = originals.groupBy("conv_id", "turn", "level", "source").agg(F.sum("n").alias("n"))
+    best = F.max(F.struct((-F.col("level")).alias("nearness"), "n", "source"))
+    return votes.groupBy("conv_id", "turn").agg(best["source"].alias("reply_to"))
 
 
 def find_threads(links: DataFrame) -> DataFrame:
@@ -73,7 +85,7 @@ def unquote(messages: DataFrame) -> DataFrame:
     Rows that repeat a conversation and turn count as one message when linked, and all stay.
     Messages without a turn are threads of their own, with a null ``thread``.
     """
-    threads = find_threads(link_replies(messages.where("turn is not null")))
+    threads = find_threads(link_replies(find_originals(messages.where("turn is not null"))))
     own = F.filter(F.split(text_or_empty(), "\n"), lambda line: ~line.rlike(_MARKS))
     rows = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", F.btrim(F.array_join(own, "\n"), F.lit(" \t\r\n")).alias("text"))
     return rows.join(threads, ["conv_id", "turn"], "left").select(

@@ -190,3 +190,14 @@ def test_replies_lose_their_quotations(spark):
         (1, 0, 0, None, 0, "Hello there\nHow are you"), (1, 1, 0, 0, 1, "Fine"), (1, 2, 0, 1, 2, "Good"),
         (1, 3, 3, None, 0, "Something else"), (1, 4, 0, 0, 1, "Hi"), (2, 0, 0, None, 0, ""), (2, None, None, None, 0, ""),
     }
+
+
+def test_replies_that_keep_older_quotations_only(spark):
+    rows = [  # made-up messages
+        (1, 0, "a", "One\nTwo"), (1, 1, "b", "> One\n> Two\nThree"), (1, 2, "c", ">> One\nFour"),
+        (1, 3, "d", "> One\n> Two\nFive"), (1, 4, "a", ">> One\n>> Two\n> Three\nSix"),
+    ]
+    got = quoting.unquote(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {(r.turn, r.thread, r.reply_to, r.depth, r.text) for r in got} == {
+        (0, 0, None, 0, "One\nTwo"), (1, 0, 0, 1, "Three"), (2, 0, 1, 2, "Four"), (3, 0, 0, 1, "Five"), (4, 0, 1, 2, "Six"),
+    }
