@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from stepfree.llm.common import SPACES, durable, text_or_empty
+from stepfree.llm.common import SPACE_CHARS, SPACES, durable, stored, text_or_empty
 
 #: Marks of quotation at the start of a line, one for each level.
 _MARKS = r"^(?:[ \t]*>)+[ \t]?"
@@ -16,15 +18,21 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, SPACES, " "))))
 
 
+def _level(line: Column) -> Column:
+    """How many marks of quotation a line starts with."""
+    return F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), "[^>]", ""))
+
+
+def _words(line: Column) -> Column:
+    return F.regexp_replace(line, _MARKS, "")
+
+
 def quoted_lines(messages: DataFrame) -> DataFrame:
     """One row per line that has text: ``level`` of quotation, 0 for own words, and ``key``."""
-    marks = F.regexp_extract("line", _MARKS, 0)
+    line = F.col("line")
     return (
         messages.select("conv_id", "turn", F.explode(F.split(text_or_empty(), "\n")).alias("line"))
-        .select(
-            "conv_id", "turn", F.length(F.regexp_replace(marks, "[^>]", "")).alias("level"),
-            F.regexp_replace("line", _MARKS, "").alias("words"),
-        )
+        .select("conv_id", "turn", _level(line).alias("level"), _words(line).alias("words"))
         .where(F.col("words").rlike(r"[^\x20\x09-\x0D]"))
         .select("conv_id", "turn", "level", _key(F.col("words")).alias("key"))
     )
@@ -77,18 +85,47 @@ def find_threads(links: DataFrame) -> DataFrame:
     return paths.drop("ended")
 
 
+def drop_lines(text: str, names: list[int], quoted: set[int]) -> str:
+    """The text without lines whose name is among ``quoted``; there is one name per line.
+
+    Marks without words, as between quoted paragraphs, go with a quoted line beside them.
+    """
+    lines = text.split("\n")
+    gone = [name in quoted for name in names]
+    bare = [">" in line and not line.strip(SPACE_CHARS + ">") for line in lines]
+    for k in range(1, len(lines)):
+        gone[k] |= bare[k] and gone[k - 1]
+    for k in range(len(lines) - 2, -1, -1):
+        gone[k] |= bare[k] and gone[k + 1]
+    return "\n".join(line for line, left_out in zip(lines, gone, strict=True) if not left_out)
+
+
+@F.arrow_udf(StringType())
+def _own_text(text: pa.Array, names: pa.Array, quoted: pa.Array) -> pa.Array:
+    rows = zip(text, names, quoted, strict=True)
+    return pa.array([drop_lines(t.as_py(), n.as_py(), set(q.as_py())) if q.is_valid else t.as_py() for t, n, q in rows], pa.string())
+
+
 def unquote(messages: DataFrame) -> DataFrame:
     """Every message without the lines it quotes, placed in its thread.
 
+    Only lines that an earlier message of the conversation has are left out. Other lines
+    with marks of quotation, such as block quotes and prompts, are the message's own.
     Sorted by ``conv_id``, ``thread`` and ``turn``, each message follows the one it replies to.
     ``reply_to`` is null and ``depth`` 0 for messages that quote none. Null texts count as empty.
     Rows that repeat a conversation and turn count as one message when linked, and all stay.
-    Messages without a turn are threads of their own, with a null ``thread``.
+    Messages without a turn are threads of their own, with a null ``thread``, and keep all lines.
     """
-    threads = find_threads(link_replies(find_originals(messages.where("turn is not null"))))
-    own = F.filter(F.split(text_or_empty(), "\n"), lambda line: ~line.rlike(_MARKS))
-    rows = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", F.btrim(F.array_join(own, "\n"), F.lit(" \t\r\n")).alias("text"))
+    originals = stored(find_originals(messages.where("turn is not null")))
+    quoted = originals.groupBy("conv_id", "turn").agg(F.collect_list(F.xxhash64("level", "key")).alias("quoted"))
+    threads = find_threads(link_replies(originals)).join(quoted, ["conv_id", "turn"])
+    names = F.transform(
+        F.split(text_or_empty(), "\n"),
+        lambda line: F.when(line.rlike(_MARKS), F.xxhash64(_level(line), _key(_words(line)))).otherwise(F.lit(0)),
+    )
+    rows = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", text_or_empty().alias("text"))
+    own = F.btrim(_own_text("text", names, "quoted"), F.lit(" \t\r\n"))
     return rows.join(threads, ["conv_id", "turn"], "left").select(
         "conv_id", F.coalesce("thread", "turn").alias("thread"), "turn", "reply_to",
-        F.coalesce("depth", F.lit(0)).alias("depth"), "role", "text",
+        F.coalesce("depth", F.lit(0)).alias("depth"), "role", own.alias("text"),
     )

@@ -188,7 +188,7 @@ def test_replies_lose_their_quotations(spark):
     got = quoting.unquote(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     assert {(r.conv_id, r.turn, r.thread, r.reply_to, r.depth, r.text) for r in got} == {
         (1, 0, 0, None, 0, "Hello there\nHow are you"), (1, 1, 0, 0, 1, "Fine"), (1, 2, 0, 1, 2, "Good"),
-        (1, 3, 3, None, 0, "Something else"), (1, 4, 0, 0, 1, "Hi"), (2, 0, 0, None, 0, ""), (2, None, None, None, 0, ""),
+        (1, 3, 3, None, 0, "Something else"), (1, 4, 0, 0, 1, "Hi"), (2, 0, 0, None, 0, ""), (2, None, None, None, 0, "> Fine"),
     }
 
 
@@ -201,3 +201,12 @@ def test_replies_that_keep_older_quotations_only(spark):
     assert {(r.turn, r.thread, r.reply_to, r.depth, r.text) for r in got} == {
         (0, 0, None, 0, "One\nTwo"), (1, 0, 0, 1, "Three"), (2, 0, 1, 2, "Four"), (3, 0, 0, 1, "Five"), (4, 0, 1, 2, "Six"),
     }
+
+
+def test_marked_lines_that_no_message_had_stay(spark):
+    prompt, block = ">>> 1 + 1\n2", "> A proverb\n>\n> in two parts\nTrue?"
+    rows = [  # made-up messages
+        (1, 0, "a", prompt), (1, 1, "b", block), (1, 2, "a", "<b\n>\nx"), (1, 3, "b", "> True?\n>\n>> A proverb\n\nYes\n> Elsewhere"),
+    ]
+    got = quoting.unquote(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r.turn: r.text for r in got} == {0: prompt, 1: block, 2: "<b\n>\nx", 3: "Yes\n> Elsewhere"}
