@@ -55,15 +55,18 @@ def leaf_budgets(
 ) -> DataFrame:
     """The token budget of each leaf; ``leaves`` has the levels and the leaf's ``tokens``.
 
-    The result is one row per leaf with tokens, however many documents it has.
+    The result is one row per leaf with tokens, however many documents it has. Leaves that a
+    weight of 0 leaves out at any level have none, and add nothing to what their parents can use.
     """
     leaves = leaves.where("tokens > 0")
     budget = size * (leaves.agg(F.sum("tokens")).first()[0] or 0)
+    for depth in range(1, len(levels) + 1):
+        leaves = leaves.where(_weight(levels[:depth], weights) > 0)
     budgets = None
     for depth in range(1, len(levels) + 1):
         path = list(levels[:depth])
         nodes = leaves.groupBy(*path).agg((F.sum("tokens") * float(max_epochs)).alias("capacity"))
-        nodes = nodes.withColumn("weight", _weight(path, weights)).withColumn("node", F.col(path[-1])).where("weight > 0")
+        nodes = nodes.withColumn("weight", _weight(path, weights)).withColumn("node", F.col(path[-1]))
         nodes = nodes.withColumn("budget", F.lit(budget)) if budgets is None else nodes.join(budgets, path[:-1])
         parent = path[:-1] or ["root"]
         budgets = _split_budget(nodes.withColumn("root", F.lit(0)), parent).select(*path, "budget")

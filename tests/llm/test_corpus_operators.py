@@ -98,6 +98,15 @@ def test_mixture_moves_shortages_to_siblings(spark, empty):
     assert mixing.mix_documents(empty.withColumn("domain", F.lit("x")), {}).count() == 0
 
 
+def test_mixture_fills_up_beside_left_out_sources(spark):
+    rows = [(i, "a b c d e", d, "en", s) for i, (d, s) in enumerate([("x", "1")] * 10 + [("x", "2")] * 90 + [("y", "3")] * 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string, lang string, source string")
+    mixed = mixing.mix_documents(docs, {("x", "en", "2"): 0}, size=0.5, max_epochs=2)
+    got = {r.source: r.t for r in mixed.groupBy("source").agg(F.sum(F.col("n_tokens") * F.col("n_epochs")).alias("t")).collect()}
+    # x can use 100 of its half of 500 tokens, y takes over the rest
+    assert got == {"1": 100, "3": 400}
+
+
 def test_mixed_corpus_holds_the_target_weights(spark):
     sources = ["src0"] * 70 + ["src1"] * 20 + ["src5"] * 10
     rows = [(i, f"{i} b c d e", s, "mine", "en") for i, s in enumerate(sources * 10)]
