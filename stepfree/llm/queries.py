@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepfree.llm import encoding, exact_dedup, html_text, jaccard_join, mixing, quality, repeats, sharding, url_filter
+from stepfree.llm import (
+    encoding,
+    exact_dedup,
+    filter_audit,
+    html_text,
+    jaccard_join,
+    language_filters,
+    mixing,
+    quality,
+    repeats,
+    resampling,
+    sharding,
+    url_filter,
+)
 from stepfree.llm.common import read_table, text_or_empty
 
 #: The domain each source is filed under; any other source belongs to the web.
@@ -100,3 +113,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four in five of the labelled ones.
+
+    ``held_out`` marks the documents that nothing was learned from.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    filters = language_filters.learn_filters(docs.where(~held_out))
+    return language_filters.predict_languages(docs, filters).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in each language, in every order of application."""
+    docs = read_table(spark, data_dir, "documents")
+    tables = filter_audit.failure_tables(docs)
+    return filter_audit.audit_filters(docs, read_table(spark, data_dir, "labels"), tables)
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark texts."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
