@@ -38,7 +38,8 @@ from stepfree.operators.relational import (
 )
 from stepfree.plans.layout import ALL_PERIODS, layer_path
 from stepfree.plans.silver import rated_bridge, silver_plan
-from stepfree.sinks.layers import LayerReport, register_external_table, write_layer
+from stepfree.session import dataset_label
+from stepfree.sinks.layers import LayerReport, register_external_table, table_content, write_layer
 from stepfree.sources import tables
 
 GOLD_COLUMNS = [
@@ -85,12 +86,13 @@ def every_row_totals(clean_taps: DataFrame) -> DataFrame:
 
 
 def rank_stations(worst: DataFrame, totals: DataFrame) -> DataFrame:
-    """Join station-level levels and totals and number them by priority.
+    """Join station-level levels and totals and number them by priority."""
+    return number_by_priority(worst.join(totals, "ID_ZDC", "inner")).select(*GOLD_COLUMNS)
 
-    The numbering is range-partitioned (no task holds all stations).
-    """
-    joined = worst.join(totals, "ID_ZDC", "inner")
-    return global_row_number(joined, "rank_priorite", priority_order()).select(*GOLD_COLUMNS)
+
+def number_by_priority(scores: DataFrame) -> DataFrame:
+    """Add ``rank_priorite``; the numbering is range-partitioned (no task holds all stations)."""
+    return global_row_number(scores, "rank_priorite", priority_order())
 
 
 def ranked_inputs(inputs: Inputs, period: str = DEFAULT_PERIOD, types: Sequence[str] = WANTED_TYPES):
@@ -105,13 +107,13 @@ def ranked_inputs(inputs: Inputs, period: str = DEFAULT_PERIOD, types: Sequence[
     return worst, clean
 
 
-def gold_plan(
+def station_scores(
     inputs: Inputs,
     period: str = DEFAULT_PERIOD,
     types: Sequence[str] = WANTED_TYPES,
     complete: bool = False,
 ) -> DataFrame:
-    """The priority ranking as a lazy plan.
+    """Worst level and tap total of each station to rank, as a lazy plan without the numbering.
 
     ``complete=False`` is the ranking rule: per station, only the first row of
     each (day, category) counts. ``complete=True`` counts every
@@ -119,7 +121,17 @@ def gold_plan(
     """
     worst, clean = ranked_inputs(inputs, period, types)
     totals = every_row_totals(clean) if complete else first_row_totals(clean)
-    return rank_stations(worst, totals)
+    return worst.join(totals, "ID_ZDC", "inner")
+
+
+def gold_plan(
+    inputs: Inputs,
+    period: str = DEFAULT_PERIOD,
+    types: Sequence[str] = WANTED_TYPES,
+    complete: bool = False,
+) -> DataFrame:
+    """The priority ranking: the scored stations, numbered."""
+    return number_by_priority(station_scores(inputs, period, types, complete)).select(*GOLD_COLUMNS)
 
 
 @dataclass
@@ -133,8 +145,9 @@ def write_silver_and_gold(
 ) -> GoldRun:
     """Write the Silver and Gold layers built from ``inputs`` and report both.
 
-    Each Gold gets a new folder, and the SQL table, once registered, is switched to it
-    in one catalog update: it always reads the latest Gold, never one half written.
+    Each Gold gets a new folder. A SQL table registered for the same input folder and period
+    is switched to it in one catalog update: it always reads their latest Gold, never one
+    half written, and runs over other inputs or periods leave it alone.
     """
     silver_report = write_layer(
         silver_plan(inputs.taps, inputs.areas, inputs.ratings, period),
@@ -143,11 +156,16 @@ def write_silver_and_gold(
     )
     folder = f"{layer_path(spark, data_dir, 'gold', label, period or ALL_PERIODS)}/{uuid.uuid4().hex[:12]}"
     gold_report = write_layer(gold_plan(inputs, period), folder, "gold")
-    if spark.catalog.tableExists(GOLD_TABLE):
-        register_external_table(spark, GOLD_TABLE, folder)
+    if table_content(spark, GOLD_TABLE) == ranking_name(data_dir, period):
+        register_external_table(spark, GOLD_TABLE, folder, ranking_name(data_dir, period))
     return GoldRun(spark.read.parquet(gold_report.path), [silver_report, gold_report])
 
 
+def ranking_name(data_dir: str, period: str) -> str:
+    """What a SQL table over Gold holds: the ranking of one input folder and period."""
+    return f"{dataset_label(data_dir)}/{period or ALL_PERIODS}"
+
+
 def run_gold_job(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> GoldRun:
     """Job: read the inputs, replace the Silver and Gold layers, report both."""
     return write_silver_and_gold(spark, Inputs.read(spark, data_dir), data_dir, period)
@@ -159,9 +177,12 @@ def build_gold(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD)
 
 
 def register_gold_table(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Write Gold and point the SQL table ``pmr_priority_ranking`` at it; later Golds follow."""
+    """Write Gold and point the SQL table ``pmr_priority_ranking`` at it.
+
+    Later Golds of the same folder and period take its place.
+    """
     run = run_gold_job(spark, data_dir, period)
-    register_external_table(spark, GOLD_TABLE, run.reports[-1].path)
+    register_external_table(spark, GOLD_TABLE, run.reports[-1].path, ranking_name(data_dir, period))
     return spark.sql(f"SELECT * FROM {GOLD_TABLE}")
 
 
@@ -237,8 +258,8 @@ def level_distribution(spark: SparkSession, data_dir: str, period: str = DEFAULT
     The shares divide by totals taken over the per-level rows (at most one
     row per level) with a window, so no join is needed.
     """
-    gold = priority_ranking(spark, data_dir, period)
-    per_level = gold.groupBy("score_pmr").agg(
+    scores = station_scores(Inputs.read(spark, data_dir), period)
+    per_level = scores.groupBy("score_pmr").agg(
         F.count(F.lit(1)).alias("n_stations"), F.sum("total_validations").alias("taps")
     )
     everything = Window.partitionBy()
@@ -275,25 +296,36 @@ def top_stations_per_town(spark: SparkSession, data_dir: str, period: str = DEFA
     return top.select("zdatown", "town_rank", "ID_ZDC", "score_pmr", "total_validations", "rank_priorite")
 
 
-def station_network(clean_taps: DataFrame) -> DataFrame:
-    """Per station, the network code on most of its tap rows (ties: smallest code)."""
-    counts = (
-        clean_taps.where(F.col("CODE_STIF_RES").isNotNull())
-        .groupBy("ID_ZDC", "CODE_STIF_RES")
-        .agg(F.count(F.lit(1)).alias("n"))
+def totals_with_network(clean_taps: DataFrame) -> DataFrame:
+    """Per station, its first-row total and the network code on most of its tap rows.
+
+    Both come from one pass over the taps, reduced to a row for each (station, day, category,
+    network). Ties between networks go to the smallest code; null if no row has one.
+    """
+    station, day = ["ID_ZDC"], ["JOUR", "CATEGORIE_TITRE"]
+    first = F.min(F.struct("src_file", "src_row", "NB_VALD")).alias("first")
+    days = (
+        clean_taps.groupBy(*station, *day, "CODE_STIF_RES").agg(first, F.count("*").alias("n"))
+        .groupBy(*station, *day)
+        .agg(F.min("first")["NB_VALD"].alias("NB_VALD"), F.collect_list(F.struct("CODE_STIF_RES", "n")).alias("networks"))
+    )
+    networks = (
+        days.select(*station, "NB_VALD", F.posexplode("networks"))
+        .groupBy(*station, "col.CODE_STIF_RES")
+        .agg(F.sum("col.n").alias("n"), sum_or_zero(F.when(F.col("pos") == 0, F.col("NB_VALD"))).alias("taps"))
     )
-    best = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("CODE_STIF_RES").alias("code")))
-    return counts.groupBy("ID_ZDC").agg(best.alias("b")).select(
-        "ID_ZDC", F.col("b.code").alias("network")
+    code = F.col("CODE_STIF_RES")
+    best = F.min(F.when(code.isNotNull(), F.struct((-F.col("n")).alias("few"), code)))
+    return networks.groupBy(*station).agg(
+        F.sum("taps").alias("total_validations"), best["CODE_STIF_RES"].alias("network")
     )
 
 
 def rank_within_network(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Priority ranking restarted within each station's main network."""
     worst, clean = ranked_inputs(Inputs.read(spark, data_dir), period)
-    gold = rank_stations(worst, first_row_totals(clean))
-    joined = gold.join(station_network(clean), "ID_ZDC", "left")
-    ranked = row_rank(joined, "network_rank", priority_order(), ["network"])
+    gold = number_by_priority(worst.join(totals_with_network(clean), "ID_ZDC"))
+    ranked = row_rank(gold, "network_rank", priority_order(), ["network"])
     return ranked.select(
         "network", "network_rank", "ID_ZDC", "score_pmr", "total_validations", "rank_priorite"
     )

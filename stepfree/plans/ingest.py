@@ -210,15 +210,19 @@ class SnapshotRun:
 
 
 def run_snapshot_ingest(spark: SparkSession, landed: DataFrame, root: str) -> SnapshotRun:
-    """Write the areas and ratings Bronze datasets, one part per snapshot object."""
+    """Write the areas and ratings Bronze datasets, one part per snapshot object.
+
+    Each dataset is replaced whole: records of a snapshot that is no longer landed, or that
+    has become empty, disappear. Without any record the dataset is empty.
+    """
     out = {}
     frames = {}
     for dataset, mark in (("areas", snapshots.AREAS_MARK), ("ratings", snapshots.RATINGS_MARK)):
         df, keys = snapshot_dataset(landed, mark)
         path = f"{root}/{dataset}"
-        report = write_layer(df, path, f"bronze_{dataset}", partition_by=["snapshot"])
+        report = write_layer(df, path, f"bronze_{dataset}", partition_by=["snapshot"], keep_others=False)
         out[dataset] = (report, len(keys))
-        frames[dataset] = spark.read.parquet(path)
+        frames[dataset] = spark.read.schema(df.schema).parquet(path)
     return SnapshotRun(frames["areas"], frames["ratings"], out)
 
 

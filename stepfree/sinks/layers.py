@@ -59,16 +59,28 @@ def write_layer(
     return report
 
 
-def register_external_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Point the catalog table ``name`` at the Parquet folder ``path``.
+CONTENT_PROPERTY = "stepfree.content"
+
+
+def table_content(spark: SparkSession, name: str) -> str | None:
+    """What the catalog table ``name`` was registered for; null if there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(CONTENT_PROPERTY)
+
+
+def register_external_table(spark: SparkSession, name: str, path: str, content: str) -> DataFrame:
+    """Point the catalog table ``name`` at the Parquet folder ``path``, which holds ``content``.
 
     The table stores no data of its own. A new table is created; an existing
     one is switched to the new folder in one catalog update, so a query sees
     either the previous folder or the new one, never a mix of both.
     """
+    named = f"('{CONTENT_PROPERTY}' = '{content}')"
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES {named}")
     else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}' TBLPROPERTIES {named}")
     spark.catalog.refreshTable(name)
     return spark.table(name)

@@ -14,7 +14,7 @@ def physical(df) -> str:
 
 
 def test_gold_never_joins_taps_to_areas(spark, sf_medium):
-    plan = physical(gold.priority_ranking(spark, sf_medium))
+    plan = physical(gold.station_scores(gold.Inputs.read(spark, sf_medium)))
     assert "LeftSemi" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     # the only inner joins are the small bridge and the final station-level join
@@ -22,7 +22,7 @@ def test_gold_never_joins_taps_to_areas(spark, sf_medium):
 
 
 def test_tap_scan_gets_filters_and_pruned_columns(spark, sf_medium):
-    plan = gold.priority_ranking(spark, sf_medium)._jdf.queryExecution().executedPlan().toString()
+    plan = physical(gold.station_scores(gold.Inputs.read(spark, sf_medium)))
     assert "StringContains(src_file,2024)" in plan
     assert "IsNotNull(ID_ZDC)" in plan
     tap_scans = [line for line in plan.splitlines() if "tap_counts.parquet" in line or "ReadSchema" in line]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import os
 import shutil
 
 import pytest
@@ -13,16 +15,56 @@ from stepfree.sources.snapshots import scan_json_records
 from stepfree.sources.tables import TAP_FIELDS
 
 
-def test_gold_and_its_table_follow_the_taps(spark, sf_small, scratch):
-    gold.register_gold_table(spark, sf_small)
-    before = spark.table(gold.GOLD_TABLE).agg(F.sum("total_validations")).first()[0]
-    fewer = spark.read.parquet(f"{sf_small}/tap_counts.parquet").where("src_row % 3 = 0")
-    again = f"{scratch}/again"
-    shutil.copytree(sf_small, again, ignore=shutil.ignore_patterns("tap_counts*"))
-    fewer.write.parquet(f"{again}/tap_counts.parquet")
-    after = gold.build_gold(spark, again).agg(F.sum("total_validations")).first()[0]
+@pytest.fixture()
+def own_copy(sf_small, scratch):
+    """A writable copy of the small sample folder."""
+    folder = f"{scratch}/copy"
+    os.mkdir(folder)
+    for name in os.listdir(sf_small):
+        shutil.copyfile(f"{sf_small}/{name}", f"{folder}/{name}")
+    return folder
+
+
+def test_gold_and_its_table_follow_the_taps(spark, own_copy):
+    total = lambda: spark.table(gold.GOLD_TABLE).agg(F.sum("total_validations")).first()[0]
+    taps = spark.read.parquet(f"{own_copy}/tap_counts.parquet")
+    fewer = taps.where("src_row % 3 = 0").toPandas()
+    gold.register_gold_table(spark, own_copy)
+    before = total()
+    gold.build_gold(spark, own_copy, "2024_S1")
+    assert total() == before  # the table holds the year
+    fewer.to_parquet(f"{own_copy}/tap_counts.parquet")
+    spark.catalog.refreshByPath(own_copy)
+    after = gold.build_gold(spark, own_copy).agg(F.sum("total_validations")).first()[0]
     assert after < before
-    assert spark.table(gold.GOLD_TABLE).agg(F.sum("total_validations")).first()[0] == after
+    assert total() == after
+
+
+def test_other_inputs_leave_the_table_alone(spark, sf_small, own_copy):
+    gold.register_gold_table(spark, sf_small)
+    files = spark.table(gold.GOLD_TABLE).inputFiles()
+    gold.build_gold(spark, own_copy)
+    assert spark.table(gold.GOLD_TABLE).inputFiles() == files
+
+
+def landed_snapshots(spark, *objects):
+    """Snapshot objects as landed; the records are made up for the test."""
+    rows = [(path, bytearray(json.dumps(records).encode())) for path, records in objects]
+    return spark.createDataFrame(rows, "path string, content binary")
+
+
+def test_snapshots_that_vanish_leave_no_records(spark, scratch):
+    area, rating = [{"zdaid": "1", "zdcid": "7"}], [{"stop_point_id": "p:1", "accessibility_level_id": 2}]
+    first = landed_snapshots(
+        spark, ("a/snapshot-zones-1.json", area), ("a/snapshot-zones-2.json", area * 2), ("a/snapshot-accessibilite-1.json", rating)
+    )
+    run = ingest.run_snapshot_ingest(spark, first, scratch)
+    assert (run.areas.count(), run.ratings.count()) == (3, 1)
+    later = landed_snapshots(spark, ("a/snapshot-zones-1.json", area), ("a/snapshot-accessibilite-1.json", []))
+    run = ingest.run_snapshot_ingest(spark, later, scratch)
+    assert ([r.zdaid for r in run.areas.collect()], run.ratings.count()) == (["1"], 0)
+    areas, ratings = ingest.snapshot_inputs(run.areas, run.ratings)
+    assert "accessibility_level_id" in ratings.columns and areas.count() == 1
 
 
 def _rows(spark, *keys):
