@@ -50,11 +50,11 @@ def clean_tap_counts(taps: DataFrame, period: str = DEFAULT_PERIOD) -> DataFrame
     )
 
 
-def clean_stop_areas(areas: DataFrame, types: Sequence[str] = WANTED_TYPES) -> DataFrame:
+def clean_stop_areas(areas: DataFrame, types: Sequence[str] = WANTED_TYPES, also: Sequence[str] = ()) -> DataFrame:
     """Areas of the wanted types (exact text) with the station id as an integer.
 
     A station id that is neither null nor an integer text fails the job, so bad
-    reference data cannot silently drop stations.
+    reference data cannot silently drop stations. ``also`` names further columns to keep.
     """
     return areas.where(F.col("zdatype").isin(list(types))).select(
         "zdaid",
@@ -62,6 +62,7 @@ def clean_stop_areas(areas: DataFrame, types: Sequence[str] = WANTED_TYPES) -> D
         "zdaname",
         "zdatown",
         "zdatype",
+        *also,
     )
 
 

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LAKE_CONF = "spark.stepfree.lake"
 
@@ -88,6 +88,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """The rows from a checkpoint: several steps then read them without repeating the work before."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint()
+
+
 def lake_root(spark: SparkSession) -> str:
     """Root folder of the Bronze, Silver and Gold layers."""
     configured = spark.conf.get(LAKE_CONF, None)
