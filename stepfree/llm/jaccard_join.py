@@ -105,6 +105,22 @@ def shared_keys(docs: DataFrame, size: int, least: tuple[int, int], copied: dict
     return rows.mapInArrow(find, "part long, key long")
 
 
+def sets_to_compare(shared: DataFrame) -> DataFrame:
+    """``part`` and ``key`` of the sets that share a key with others.
+
+    Most keys join just two sets, and similar sets share many: such a pair is named once.
+    """
+    part = Window.partitionBy("part")
+    pair = (
+        shared.select("*", F.min("key").over(part).alias("low"), F.max("key").over(part).alias("high")).where("low < high")
+        .withColumn("more", F.bool_or((F.col("key") != F.col("low")) & (F.col("key") != F.col("high"))).over(part))
+        .where("more or key = low")
+        .groupBy("more", F.expr("if(more, key, low)").alias("a"), F.expr("if(more, part, high)").alias("b"))
+        .agg(F.max_by("part", F.col("part").bitwiseAND(255)).alias("part"))
+    )
+    return pair.select("part", F.explode(F.expr("if(more, array(a), array(a, b))")).alias("key"))
+
+
 def load_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """``region``, ``key`` and the shingles as packed numbers, for the ``wanted`` documents."""
     rows = _rows(docs)[0].join(wanted, "doc_id").select("region", "key", "data")
@@ -246,12 +262,7 @@ def link_similar(docs: DataFrame, size: int = 5, least: tuple[int, int] = (80, 1
     total = sets.agg(F.sum("copies")).first()[0] or 0
     copied = {r["key"]: r["first"] for r in sets.where((F.col("copies") > 1) & (F.col("copies") * HEAVY_SHARE >= total)).collect()}
 
-    part = Window.partitionBy("part")
-    members = (
-        shared_keys(docs, size, least, copied)
-        .select("*", F.min("key").over(part).alias("low"), F.max("key").over(part).alias("high"))
-        .where("low < high").select("part", "key").distinct()
-    )
+    members = sets_to_compare(shared_keys(docs, size, least, copied))
     links = form_regions(members.join(sets.select("key", "odd"), "key"), least)
     regions = component_roots(links)
     wanted = regions.join(sets, regions["node"] == sets["key"]).select(F.col("first").alias("doc_id"), "key", F.col("component").alias("region"))

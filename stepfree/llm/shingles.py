@@ -38,9 +38,10 @@ class SizeClasses:
     Sizes are cut into classes so that similar sets lie in one class or in neighbours; a set
     gets keys for its own class and the next. In a class whose largest pair can differ in k
     shingles, a hash deals the shingles into k + 1 + e parts: e + 1 parts at least are equal in
-    both sets, and a part's content, hashed, is a key. A part with one shingle or none says
-    little about its set. So sets with e such parts at most leave them out: one of the equal
-    parts is then among the others.
+    both sets, and a part's content, hashed, is a key. A part with few shingles says little about
+    its set, so each set leaves out its e smallest parts, the first of equally small ones first.
+    Equal parts stand in the same order in both sets. So what both leave out of them is the
+    beginning of one list, e parts at most, and the last of the list remains as a key.
     """
 
     def __init__(self, least: tuple[int, int]) -> None:
@@ -74,8 +75,9 @@ class SizeClasses:
             sums = np.zeros(parts, np.uint64)
             filled, starts, sizes = np.unique(part[order], return_index=True, return_counts=True)
             sums[filled] = np.add.reduceat(mix(shingles[order] ^ _MULTIPLY), starts)
-            telling = filled[sizes > 1]
-            chosen = telling if parts - len(telling) <= spare else np.arange(parts)
+            content = np.zeros(parts, np.int64)
+            content[filled] = sizes
+            chosen = np.argsort(content, kind="stable")[spare:]
             keys = mix(sums[chosen] * _MULTIPLY + mix(np.uint64(c << 32) + chosen.astype(np.uint64)))
             out.append(keys & ~np.uint64(255) | np.uint64(c))
         return np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
