@@ -29,13 +29,18 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = frozenset(("article", "main"))
-_FURNITURE = frozenset(("nav", "footer", "aside", "form", "button", "dialog", "menu"))
+_FURNITURE = frozenset(("nav", "footer", "aside", "button", "dialog", "menu"))
+#: A form with one of these inside is the frame of the whole page.
+_PAGE_PARTS = frozenset(("article", "main", "h1"))
 #: Words in class, id or role that name furniture.
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "header menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsored "
-    "subscribe widget".split()
+    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies discussion footer "
+    "header menu nav navbar navigation newsletter notice popup promo related replies responses share sidebar social "
+    "sponsored subscribe widget".split()
 )
+#: A name that begins or ends like this tells how an element looks or what it lacks, not what it is: "no-sidebar", "comments-open".
+_STATE_BEGINS = frozenset("no not has have with without is hide show".split())
+_STATE_ENDS = frozenset("open closed enabled disabled fixed collapsed expanded".split())
 _TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""",
@@ -61,19 +66,31 @@ class _Open(NamedTuple):
     in_article: bool
     in_furniture: bool
     main: bool
+    form: int = 0
+
+
+def _names_furniture(name: str) -> bool:
+    found = _WORD.findall(name)
+    states = found and (found[0] in _STATE_BEGINS or found[-1] in _STATE_ENDS)
+    return not states and any(word in _FURNITURE_NAMES for word in found)
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _FURNITURE or (tag == "header" and not in_article):
         return True
-    return tag not in ("html", "head", "body") and any(
-        word in _FURNITURE_NAMES for names in _NAMES.findall(attributes) for word in _WORD.findall(names.lower())
+    return tag not in ("html", "head", "body", "main") and any(
+        _names_furniture(name) for names in _NAMES.findall(attributes) for name in names.lower().split()
     )
 
 
 def blocks(page: str) -> list[Block]:
-    """The text blocks of a page in order; broken or missing end tags do no harm."""
-    out: list[Block] = []
+    """The text blocks of a page in order; broken or missing end tags do no harm.
+
+    A <main> element is never furniture, whatever stands around it. A form is, unless it
+    frames the page.
+    """
+    out: list[tuple[Block, int]] = []
+    forms, frames = 0, {0}
     stack = [_Open("", False, False, False)]
     pieces: list[str] = []
     linked: list[str] = []
@@ -84,7 +101,7 @@ def blocks(page: str) -> list[Block]:
         if text:
             top = stack[-1]
             links = len(html.unescape(" ".join(linked)).split())
-            out.append(Block(text, len(text.split()), links, top.in_article, top.in_furniture, top.main))
+            out.append((Block(text, len(text.split()), links, top.in_article, top.in_furniture, top.main), top.form))
         pieces.clear()
         linked.clear()
 
@@ -115,12 +132,15 @@ def blocks(page: str) -> list[Block]:
                 stack.pop()
             top = stack[-1]
             in_article = top.in_article or tag in _ARTICLE
-            furniture = top.in_furniture or _is_furniture(tag, found[4], in_article)
-            stack.append(_Open(tag, in_article, furniture, "data-main" in found[4]))
+            furniture = tag != "main" and (top.in_furniture or _is_furniture(tag, found[4], in_article))
+            if tag in _PAGE_PARTS:
+                frames.add(top.form)
+            forms += tag == "form"
+            stack.append(_Open(tag, in_article, furniture, "data-main" in found[4], forms if tag == "form" else top.form))
     rest = page[at:]
     pieces.append(rest[: rest.rfind("<")] if re.search(r"<[a-zA-Z/!][^>]*\Z", rest) else rest)
     close()
-    return out
+    return [block._replace(in_furniture=block.in_furniture or form not in frames) for block, form in out]
 
 
 def features(page: list[Block]) -> np.ndarray:

@@ -183,6 +183,26 @@ def test_page_text(spark):
     assert got == {1: ("A & B\nFirst bold words\nShort.", 29), 2: ("", 0), 3: ("", 0)}
 
 
+ARTICLE = "<h1>On rivers</h1><p>Rivers carry water from the hills down to the sea, and silt with it.</p><p>In spring they rise and flood the low meadows on both banks.</p>"
+MENU = "<ul class=menu><li><a href=/>Home</a><li><a href=/a>About us</a></ul>"
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="site no-sidebar">{menu}<article>{article}</article></div>',
+    '{menu}<article class="post comments-open">{article}</article>',
+    '{menu}<main class="header-fixed">{article}</main>',
+    '{menu}<div id=header-wrap><main>{article}</main></div><footer>All rights reserved</footer>',
+    '<form action="/page.aspx">{menu}<article>{article}</article></form>',
+    '<article>{article}</article><section id="responses"><p>What a fine text about rivers, I read all of it with joy.</p></section>',
+    '<article>{article}</article><div class="comment-list"><article class=comment><p>I do not agree, rivers are just wet roads for boats.</p></article></div>',
+    '<article>{article}</article><form><h3>Write to us</h3><p>Leave your name and your address, we answer within two days.</p></form>',
+])
+def test_articles_in_other_page_frames(page):
+    """None of these frames is in the training table; the pages are made up."""
+    text = html_text.main_text("<body>" + page.format(menu=MENU, article=ARTICLE) + "</body>", html_text.default_tree())
+    assert text == re.sub("(<[^>]*>)+", "\n", ARTICLE).strip()
+
+
 @pytest.mark.parametrize("head", ["<head>", "<head id=header>"])
 def test_page_text_after_an_open_head(head):
     page = f"<html>{head}<title>T</title><meta charset=utf-8><style>p {{}}</style><body><article><h1>A</h1><p>First bold words.</p></article>"
