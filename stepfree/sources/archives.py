@@ -2,9 +2,10 @@
 
 A ZIP cannot be split, so each archive is opened by one Python task
 (``mapInPandas``) on the executor that holds its bytes. Members are
-decompressed as streams and emitted in bounded batches of lines, so a large
-member never has to fit in memory as one value. Typing, null tokens, period
-filters and the Bronze layout are then plain Spark expressions.
+decompressed and decoded as streams and handed on in blocks of whole lines, so a
+large member never has to fit in memory as one value. Blocks are dealt over the
+cores where there are fewer archives than these. Splitting lines and fields, null
+tokens, period filters and the Bronze layout are plain Spark expressions.
 
 Per-file encoding rule: bytes starting with FF FE are UTF-16 little-endian
 (after the mark); otherwise valid UTF-8 (a leading EF BB BF removed);
@@ -23,7 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepfree.functions.text import bronze_key
-from stepfree.sources.tables import TAP_FIELDS
+from stepfree.operators.relational import broadcast_if_bounded
+from stepfree.session import parallelism, written_once
+from stepfree.sources.tables import TAP_FIELDS, is_under_split
 
 # Member names containing this text are tap files.
 TAP_MEMBER = "NB_FER.txt"
@@ -31,16 +34,18 @@ TAP_MEMBER = "NB_FER.txt"
 # Field texts read as missing, besides the empty field.
 NULL_TOKENS = ("NA", "N/A", "n/a", "#N/A", "#NA", "<NA>", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None")
 
-LINES_PER_BATCH = 50_000
 _CHUNK = 1 << 20
+#: Characters of a member that are decoded and handed on at once, up to the next line end.
+BLOCK_CHARS = 1 << 20
+#: Blocks of a member that stay together when blocks are dealt over the cores.
+BLOCKS_TOGETHER = 64
 
 MEMBER_SCHEMA = "path string, modificationTime timestamp, member string, size bigint, content binary"
 LISTING_SCHEMA = "path string, modificationTime timestamp, member string, size bigint"
 TEXT_SCHEMA = "path string, member string, encoding string, text string"
 HEADER_SCHEMA = "path string, member string, encoding string, header array<string>"
-ROW_SCHEMA = (
-    "path string, modificationTime timestamp, member string, src_row bigint, "
-    + ", ".join(f"{c} string" for c in TAP_FIELDS)
+BLOCK_SCHEMA = (
+    "path string, modificationTime timestamp, member string, header array<string>, block bigint, first_row bigint, text string"
 )
 
 
@@ -90,27 +95,17 @@ def decode_bytes(data: bytes) -> tuple[str, str]:
     return "utf-8", text[1:] if text.startswith("\ufeff") else text
 
 
-def _member_lines(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[str, Iterator[str]]:
-    """Encoding label and the member's lines (LF ends a line, a CR before it is dropped)."""
+def _open_text(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[str, io.TextIOWrapper]:
+    """Encoding label of a member, and its text as a stream in which only LF ends a line."""
+    label, codec = member_encoding(lambda: archive.open(info))
+    raw = archive.open(info)
+    if label == "utf-16":
+        raw.read(2)
+    return label, io.TextIOWrapper(raw, encoding=codec, newline="\n")
 
-    def opener():
-        return archive.open(info)
 
-    label, codec = member_encoding(opener)
-
-    def lines():
-        with opener() as raw:
-            if label == "utf-16":
-                raw.read(2)
-            text = io.TextIOWrapper(raw, encoding=codec, newline="\n")
-            for line in text:
-                if line.endswith("\n"):
-                    line = line[:-1]
-                if line.endswith("\r"):
-                    line = line[:-1]
-                yield line
-
-    return label, lines()
+def _header_names(text: io.TextIOWrapper) -> list[str]:
+    return text.readline().removesuffix("\n").removesuffix("\r").split("\t")
 
 
 # --- executor-side functions -----------------------------------------------------
@@ -166,48 +161,33 @@ def _read_headers(name_part: str):
             for path, content in zip(pdf["path"], pdf["content"]):
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
                     for info in _tap_infos(archive, name_part):
-                        label, lines = _member_lines(archive, info)
-                        header = next(lines, "")
-                        rows.append((path, info.filename, label, header.split("\t")))
+                        label, text = _open_text(archive, info)
+                        with text:
+                            rows.append((path, info.filename, label, _header_names(text)))
             yield pd.DataFrame(rows, columns=["path", "member", "encoding", "header"])
 
     return run
 
 
-def _parse_rows(name_part: str, wanted_column: str | None):
-    """Rows of every tap member: fields paired with header names by position."""
-    columns = ["path", "modificationTime", "member", "src_row", *TAP_FIELDS]
+def _read_blocks(name_part: str, wanted_column: str | None, block_chars: int):
+    """Every tap member's text after the header, in blocks that end with a line."""
+    columns = ["path", "modificationTime", "member", "header", "block", "first_row", "text"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             wanted = pdf[wanted_column] if wanted_column else [None] * len(pdf)
             for path, mtime, content, keep in zip(pdf["path"], pdf["modificationTime"], pdf["content"], wanted):
-                keep_set = set(keep) if keep is not None else None
+                keep = None if keep is None else set(keep)
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
                     for info in _tap_infos(archive, name_part):
-                        if keep_set is not None and info.filename not in keep_set:
+                        if keep is not None and info.filename not in keep:
                             continue
-                        _, lines = _member_lines(archive, info)
-                        header = next(lines, "").split("\t")
-                        index = {}
-                        for pos, name in enumerate(header):
-                            index.setdefault(name, pos)
-                        slots = [index.get(name) for name in TAP_FIELDS]
-                        out = []
-                        for row_no, line in enumerate(lines, start=1):
-                            if line == "":
-                                continue
-                            fields = line.split("\t")
-                            n = len(fields)
-                            out.append(
-                                (path, mtime, info.filename, row_no,
-                                 *[fields[s] if s is not None and s < n else None for s in slots])
-                            )
-                            if len(out) >= LINES_PER_BATCH:
-                                yield pd.DataFrame(out, columns=columns)
-                                out = []
-                        if out:
-                            yield pd.DataFrame(out, columns=columns)
+                        with _open_text(archive, info)[1] as text:
+                            header, block, row = _header_names(text), 0, 1
+                            while part := text.read(block_chars):
+                                part += text.readline()
+                                yield pd.DataFrame([(path, mtime, info.filename, header, block, row, part)], columns=columns)
+                                block, row = block + 1, row + part.count("\n")
 
     return run
 
@@ -248,25 +228,41 @@ def null_tokens(col: Column) -> Column:
     return F.when((col == "") | col.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(col)
 
 
-def scan_tap_rows(landed: DataFrame, name_part: str = TAP_MEMBER, members: DataFrame | None = None) -> DataFrame:
+def scan_tap_rows(
+    landed: DataFrame, name_part: str = TAP_MEMBER, members: DataFrame | None = None, block_chars: int = BLOCK_CHARS
+) -> DataFrame:
     """Data rows of tap members as text, one column per tap field.
 
     ``members`` (path, member), when given, restricts the scan to those
-    members; other members are neither decompressed nor decoded.
+    members; other members are neither decompressed nor decoded. The list is
+    broadcast, so the archives' bytes stay where they were read.
     """
     archives = zip_objects(landed).select("path", "modificationTime", "content")
     wanted_column = None
     if members is not None:
-        per_archive = members.groupBy("path").agg(F.collect_set("member").alias("_members"))
-        archives = archives.join(per_archive, "path", "inner")
+        per_archive = written_once(members.groupBy("path").agg(F.collect_set("member").alias("_members")))
+        archives = archives.join(broadcast_if_bounded(per_archive), "path", "inner")
         wanted_column = "_members"
-    parsed = archives.mapInPandas(_parse_rows(name_part, wanted_column), ROW_SCHEMA)
-    return parsed.select(
-        "path",
-        "modificationTime",
-        "member",
-        "src_row",
-        *[null_tokens(F.col(c)).alias(c) for c in TAP_FIELDS],
+    blocks = archives.mapInPandas(_read_blocks(name_part, wanted_column, block_chars), BLOCK_SCHEMA)
+    if is_under_split(landed):
+        together = F.floor(F.col("block") / BLOCKS_TOGETHER)
+        blocks = blocks.repartition(parallelism(landed.sparkSession), "path", "member", together)
+    return parse_blocks(blocks)
+
+
+def parse_blocks(blocks: DataFrame) -> DataFrame:
+    """Split blocks of a member into rows, and their fields by the names of the header.
+
+    A field that the header lacks, or that a short line does not reach, is null. Empty lines
+    give no row but count in ``src_row``.
+    """
+    bare = F.when(F.endswith("line", F.lit("\r")), F.expr("left(line, length(line) - 1)")).otherwise(F.col("line"))
+    lines = blocks.select("path", "modificationTime", "member", "header", "first_row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    fields = lines.withColumn("line", bare).where("line <> ''").withColumn("fields", F.split("line", "\t"))
+    field = lambda name: F.get("fields", F.array_position("header", F.lit(name)).cast("int") - 1)
+    return fields.select(
+        "path", "modificationTime", "member", (F.col("first_row") + F.col("at")).alias("src_row"),
+        *[null_tokens(field(name)).alias(name) for name in TAP_FIELDS],
     )
 
 

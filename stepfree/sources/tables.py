@@ -55,6 +55,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_under_split(df: DataFrame) -> bool:
+    """Whether a scan has fewer partitions than the session has cores."""
+    try:
+        return df.rdd.getNumPartitions() < parallelism(df.sparkSession)
+    except Exception:
+        return False
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give an under-split scan at least one partition per core.
 
@@ -67,14 +75,7 @@ def spread(df: DataFrame) -> DataFrame:
     numbers is the main per-row cost of most jobs, so even jobs that
     aggregate right away gain from it on such inputs.
     """
-    target = parallelism(df.sparkSession)
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if splits >= target:
-        return df
-    return df.repartition(target)
+    return df.repartition(parallelism(df.sparkSession)) if is_under_split(df) else df
 
 
 def tap_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,31 @@ def test_drifting_headers_match_by_name(spark):
     assert headers.header == reordered
 
 
+@pytest.mark.parametrize("block_chars", [1, 7, 100, 1 << 20])
+def test_lines_and_their_numbers_in_blocks_of_any_size(spark, block_chars):
+    lines = [LINES[0], "", "2024-01-02\tshort", "\r", *LINES * 5]
+    data = member_bytes("utf-8", "\r\n", lines=lines).rstrip()  # the last line has no end
+    objs = landed(spark, [("landing/a.zip", T1, make_zip({"a_NB_FER.txt": data, "b_NB_FER.txt": b"", "c_NB_FER.txt": HEADER.encode()}))])
+    got = {r.src_row: r for r in archives.scan_tap_rows(objs, block_chars=block_chars).collect()}
+    assert sorted(got) == [1, 3, 4, *range(5, 20)]
+    assert (got[3].CODE_STIF_TRNS, got[3].NB_VALD) == ("short", None)
+    assert [got[k].CODE_STIF_ARRET for k in range(5, 8)] == ["1001", "1002", "1003"]
+
+
+def test_members_of_one_archive_are_parsed_by_many_tasks(spark):
+    archive = make_zip({f"{k}_NB_FER.txt": member_bytes("utf-8") for k in range(50)})
+    objs = landed(spark, [("landing/a.zip", T1, archive)]).coalesce(1)
+    rows = archives.bronze_rows(objs)
+    assert rows.count() == 150
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        plan = archives.bronze_rows(objs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_latest_object_wins_each_member(spark, scratch):
     old = make_zip({"2024_S1_NB_FER.txt": member_bytes("utf-8", lines=LINES[:1]),
                     "2024_T3_NB_FER.txt": member_bytes("utf-8", lines=LINES[:2])})
