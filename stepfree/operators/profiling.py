@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stepfree.operators.quantiles import exact_quantiles
+from stepfree.operators.quantiles import block_quantiles, value_blocks
 from stepfree.operators.relational import sum_or_zero
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -90,34 +90,41 @@ def coercion_losses(df: DataFrame, raw: str, parsed: Column) -> DataFrame:
 def describe_numeric(values: DataFrame, col: str = "v", exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of non-null values.
 
-    ``exact=True`` computes the quartiles with :func:`exact_quantiles`
-    (distributed, no task holds all distinct values); ``exact=False`` uses
-    Spark's mergeable quantile sketch with rank error 1/accuracy.
+    ``exact=True`` reduces the values to a table of distinct ones with their counts
+    and takes every statistic from it (distributed, no task holds all distinct values);
+    ``exact=False`` uses Spark's mergeable quantile sketch with rank error 1/accuracy.
+    Either way the values are read once.
     """
-    v = F.col(col)
-    present = values.where(v.isNotNull())
+    names = ("q25", "q50", "q75")
     if exact:
-        q25, q50, q75 = [F.lit(q).cast("double") for q in exact_quantiles(values, col, QUARTILES)]
-        extra = []
+        blocks = value_blocks(values, col)
+        v, c = F.col("v"), F.col("c")
+        mean = blocks.agg(F.sum(v * c) / F.sum(c)).first()[0]
+        mean = F.lit(mean).cast("double")
+        out = blocks.agg(
+            F.coalesce(F.sum(c), F.lit(0)).alias("n"),
+            F.sum(c * (v - mean) * (v - mean)).alias("deviation"),
+            F.min(v).alias("min"),
+            F.max(v).alias("max"),
+        ).withColumns({"mean": mean, "std": F.sqrt(F.col("deviation") / F.nullif(F.col("n") - 1, F.lit(0)))})
+        quartiles = [F.lit(q).cast("double") for q in block_quantiles(blocks, QUARTILES)]
     else:
-        extra = [F.percentile_approx(v, list(QUARTILES), accuracy).alias("_q")]
-        q25, q50, q75 = [F.col("_q")[i].cast("double") for i in range(3)]
-    out = present.agg(
-        F.count(v).alias("n"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).cast("double").alias("min"),
-        F.max(v).cast("double").alias("max"),
-        *extra,
-    )
+        v = F.col(col)
+        out = values.where(v.isNotNull()).agg(
+            F.count(v).alias("n"),
+            F.avg(v).alias("mean"),
+            F.stddev_samp(v).alias("std"),
+            F.min(v).cast("double").alias("min"),
+            F.max(v).cast("double").alias("max"),
+            F.percentile_approx(v, list(QUARTILES), accuracy).alias("_q"),
+        )
+        quartiles = [F.col("_q")[i].cast("double") for i in range(3)]
     return out.select(
         "n",
         "mean",
         F.when(F.col("n") >= 2, F.col("std")).alias("std"),
         "min",
-        q25.alias("q25"),
-        q50.alias("q50"),
-        q75.alias("q75"),
+        *[q.alias(name) for q, name in zip(quartiles, names, strict=True)],
         "max",
     )
 
@@ -125,12 +132,12 @@ def describe_numeric(values: DataFrame, col: str = "v", exact: bool = True, accu
 def box_stats(values: DataFrame, col: str = "v") -> DataFrame:
     """Quartiles, 1.5 IQR fences, whisker ends (real values) and outlier counts.
 
-    The quartiles come first (exact, distributed); the fences are then plain
-    numbers in a second aggregation over the values.
+    The values are read once and reduced to distinct ones with their counts. The quartiles
+    come first; the fences are then plain numbers in a second look at that table.
     """
-    v = F.col(col)
-    present = values.where(v.isNotNull())
-    q1, q3 = exact_quantiles(values, col, (0.25, 0.75))
+    blocks = value_blocks(values, col)
+    v = F.col("v")
+    q1, q3 = block_quantiles(blocks, (0.25, 0.75))
     if q1 is None:
         iqr = low = high = None
     else:
@@ -141,11 +148,14 @@ def box_stats(values: DataFrame, col: str = "v") -> DataFrame:
     def num(x):
         return F.lit(x).cast("double")
 
-    return present.agg(
-        F.min(F.when(v >= num(low), v)).cast("double").alias("whisker_low"),
-        F.max(F.when(v <= num(high), v)).cast("double").alias("whisker_high"),
-        F.count_if(v < num(low)).alias("n_low"),
-        F.count_if(v > num(high)).alias("n_high"),
+    def rows(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("c"))), F.lit(0))
+
+    return blocks.agg(
+        F.min(F.when(v >= num(low), v)).alias("whisker_low"),
+        F.max(F.when(v <= num(high), v)).alias("whisker_high"),
+        rows(v < num(low)).alias("n_low"),
+        rows(v > num(high)).alias("n_high"),
     ).select(
         num(q1).alias("q1"),
         num(q3).alias("q3"),

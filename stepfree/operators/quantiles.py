@@ -44,15 +44,27 @@ def rank_blocks(freq: DataFrame) -> DataFrame:
     )
 
 
-def exact_quantiles(values: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
-    """Exact interpolated quantiles of the non-null values of ``col``; None when there are none."""
+def value_blocks(values: DataFrame, col: str) -> DataFrame:
+    """Each distinct value of ``col`` with its count and ranks; null and NaN are left out.
+
+    The input is read once, here; any statistic of the values can be taken from the result.
+    """
     v = F.col(col)
     freq = (
         values.where(v.isNotNull() & ~F.isnan(v))
         .groupBy(v.cast("double").alias("v"))
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    blocks = rank_blocks(freq)
+    return rank_blocks(freq)
+
+
+def exact_quantiles(values: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
+    """Exact interpolated quantiles of the non-null values of ``col``; None when there are none."""
+    return block_quantiles(value_blocks(values, col), probs)
+
+
+def block_quantiles(blocks: DataFrame, probs: Sequence[float]) -> list[float | None]:
+    """Exact interpolated quantiles of ranked values; None when there are none."""
     n = blocks.agg(F.sum("c")).first()[0] or 0
     if n == 0:
         return [None for _ in probs]
