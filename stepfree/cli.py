@@ -17,7 +17,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stepfree.plans import approx, areas, gold, ingest, landing, profiles, quality, silver, traffic
+from stepfree.plans import (
+    approx,
+    areas,
+    dashboard,
+    evolution,
+    gold,
+    ingest,
+    landing,
+    profiles,
+    quality,
+    reports,
+    silver,
+    traffic,
+    upkeep,
+)
 from stepfree.session import build_session
 from stepfree.streaming import landing as stream_landing
 from stepfree.streaming import taps as stream_taps
@@ -55,6 +69,15 @@ JOBS: dict[str, Job] = {
     "cross_file_duplicates": quality.cross_file_duplicates,
     "station_rating_coverage": quality.station_rating_coverage,
     "station_day_gaps": quality.station_day_gaps,
+    "rating_freshness": upkeep.rating_freshness,
+    "renovation_worklist": upkeep.renovation_worklist,
+    "manifest_landing_gaps": upkeep.manifest_landing_gaps,
+    "nearest_better_station": dashboard.nearest_better_station,
+    "build_dashboard_table": dashboard.build_dashboard_table,
+    "build_rating_history": evolution.build_rating_history,
+    "monthly_taps_by_level": evolution.monthly_taps_by_level,
+    "run_quality_report": reports.run_quality_report,
+    "build_tap_summaries": reports.build_tap_summaries,
     "station_daily_taps": traffic.station_daily_taps,
     "station_monthly_taps": traffic.station_monthly_taps,
     "weekday_profile": traffic.weekday_profile,
