@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepfree.operators.cleaning import DEFAULT_PERIOD, clean_tap_counts
@@ -30,15 +30,10 @@ def heavy_stations(spark: SparkSession, data_dir: str, period: str = DEFAULT_PER
 
     One pass over the rows: per-station counts are combined in every task
     before the shuffle (so the hot station costs one partial count per task),
-    and the overall count N is the sum of the per-station counts. Counts are
-    exact, well inside the allowed error.
+    and the overall count is a subquery over the same per-station counts.
+    Counts are exact, well inside the allowed error.
     """
     clean = clean_tap_counts(tables.tap_counts(spark, data_dir), period)
     per_station = clean.groupBy("ID_ZDC").agg(F.count(F.lit(1)).alias("n_rows"))
-    total = F.sum("n_rows").over(Window.partitionBy())
-    return (
-        per_station.withColumn("_n", total)
-        .withColumn("share", F.col("n_rows") / F.col("_n"))
-        .where(F.col("share") >= threshold)
-        .select("ID_ZDC", "n_rows", "share")
-    )
+    total = per_station.agg(F.sum("n_rows")).scalar()
+    return per_station.withColumn("share", F.col("n_rows") / total).where(F.col("share") >= threshold)

@@ -18,7 +18,7 @@ from stepfree.session import dataset_label, lake_root
 
 # Layout version of stream outputs and state; a change of state schema gets a
 # new version so an old checkpoint is never resumed with an incompatible state.
-STREAM_LAYOUT = "v4"
+STREAM_LAYOUT = "v5"
 
 # Session setting: most new files one micro-batch takes (unset: all available).
 MAX_FILES_CONF = "spark.stepfree.stream.maxFilesPerTrigger"

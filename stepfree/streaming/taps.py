@@ -4,9 +4,13 @@ Tap rows may arrive in any order, and a correction may land months after its
 day, so none of these jobs drops late rows with a watermark. Instead the
 state they keep is bounded by the business keys, not by the number of rows:
 
-* per station, the first row (by source position) of each (day, category);
+* per (station, day), the first row (by source position) of each category;
 * per (station, day), the latest row of each (stop code, category).
 
+One state value covers one day of one station, so it does not grow with the
+station's history, and the days of a busy station are spread over all tasks.
+Totals over a station's days are kept as the sum of what each batch added.
+
 That state lives in Spark's state store (``applyInPandasWithState``), which
 is checkpointed with the query, so a restart resumes exactly where the last
 committed batch ended. Sinks are ``foreachBatch`` writers that replace the
@@ -34,9 +38,7 @@ from stepfree.sources import tables
 from stepfree.sources.tables import read_parquet_or_empty
 from stepfree.streaming.common import run_to_end, stream_folders, stream_table
 
-FIRST_ROWS_STATE = (
-    "jour array<string>, cat array<string>, file array<string>, row array<bigint>, val array<double>"
-)
+FIRST_ROWS_STATE = "cat array<string>, file array<string>, row array<bigint>, val array<double>"
 LATEST_ROWS_STATE = (
     "code array<string>, cat array<string>, file array<string>, row array<bigint>, val array<double>"
 )
@@ -44,78 +46,69 @@ STATION_TOTALS_SCHEMA = "ID_ZDC bigint, total_validations double, n_keys bigint"
 DAILY_SCHEMA = "ID_ZDC bigint, day date, taps double, n_rows bigint, n_missing bigint"
 
 
-def _doubles(values) -> list:
-    return [None if pd.isna(v) else float(v) for v in values]
-
-
-def _texts(values) -> list:
-    return [None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v) for v in values]
-
+FIRST_KEYS = ["JOUR", "CATEGORIE_TITRE"]
+LATEST_KEYS = ["CODE_STIF_ARRET", "CATEGORIE_TITRE"]
 
-def _reduce_chunks(frames, key_cols: list[str], keep: str) -> pd.DataFrame:
-    """Fold input chunks into one row per key, keeping the first or last by position.
 
-    Each chunk is reduced before it is merged, so memory holds the keys seen
-    so far plus one chunk, however many rows a hot group brings.
-    """
-    kept = None
-    for frame in frames:
-        frame = frame.astype({"NB_VALD": "float64"})
-        merged = frame if kept is None else pd.concat([kept, frame], ignore_index=True)
-        kept = merged.sort_values(["src_file", "src_row"], kind="mergesort").drop_duplicates(
-            key_cols, keep=keep
-        )
-    if kept is None:
-        return pd.DataFrame({c: [] for c in [*key_cols, "src_file", "src_row", "NB_VALD"]})
-    return kept
+def _known(value):
+    """The value, or None for the NaN that stands for a missing one in pandas."""
+    return None if value != value else value
 
 
-def _state_frame(state: GroupState, key_cols: list[str]) -> list[pd.DataFrame]:
+def _stored_rows(state: GroupState) -> dict[tuple, tuple]:
+    """Rows kept by earlier batches: key to (file, row, measure)."""
     if not state.exists:
-        return []
-    a, b, file, row, val = state.get
-    return [pd.DataFrame({key_cols[0]: a, key_cols[1]: b, "src_file": file, "src_row": row, "NB_VALD": val})]
+        return {}
+    *keys, files, rows, measures = state.get
+    places = zip(files, rows, map(_known, measures), strict=True)
+    return dict(zip(zip(*keys, strict=True), places, strict=True))
+
+
+def _keep_one_row(kept: dict, batches: Iterator[pd.DataFrame], keys: list[str], keep: str) -> dict[tuple, tuple]:
+    """Fold arriving rows into ``kept``, leaving the first or last row of each key by position."""
+    kept = dict(kept)
+    for pdf in batches:
+        for *key, file, row, measure in zip(*[pdf[c] for c in [*keys, "src_file", "src_row", "NB_VALD"]], strict=True):
+            key = tuple(map(_known, key))
+            old = kept.get(key)
+            if old is None or ((file, row) < old[:2]) == (keep == "first"):
+                kept[key] = (file, int(row), _known(measure))
+    return kept
 
 
-def _save_state(state: GroupState, kept: pd.DataFrame, key_cols: list[str]) -> None:
-    state.update(
-        (
-            _texts(kept[key_cols[0]]),
-            _texts(kept[key_cols[1]]),
-            _texts(kept["src_file"]),
-            [int(r) for r in kept["src_row"]],
-            _doubles(kept["NB_VALD"]),
-        )
-    )
+def _save_rows(state: GroupState, kept: dict[tuple, tuple]) -> None:
+    state.update(tuple([list(c) for c in (*zip(*kept, strict=True), *zip(*kept.values(), strict=True))]))
 
 
-FIRST_KEYS = ["JOUR", "CATEGORIE_TITRE"]
-LATEST_KEYS = ["CODE_STIF_ARRET", "CATEGORIE_TITRE"]
-_ROW_COLS = ["src_file", "src_row", "NB_VALD"]
+def _taps(kept: dict[tuple, tuple]) -> float:
+    return float(sum(measure or 0.0 for _, _, measure in kept.values()))
 
 
-def _first_rows_per_key(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per station: keep the first row of each (day, category); emit the station's total."""
-    chunks = (pdf[FIRST_KEYS + _ROW_COLS] for pdf in batches)
-    firsts = _reduce_chunks([*_state_frame(state, FIRST_KEYS), *chunks], FIRST_KEYS, "first")
-    _save_state(state, firsts, FIRST_KEYS)
-    total = float(firsts["NB_VALD"].sum(skipna=True))
-    yield pd.DataFrame({"ID_ZDC": [int(key[0])], "total_validations": [total], "n_keys": [len(firsts)]})
+def _first_rows_of_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per (station, day): keep the first row of each category; emit what the station's total gains."""
+    before = _stored_rows(state)
+    firsts = _keep_one_row(before, batches, ["CATEGORIE_TITRE"], "first")
+    _save_rows(state, firsts)
+    yield pd.DataFrame(
+        {
+            "ID_ZDC": [int(key[0])],
+            "total_validations": [_taps(firsts) - _taps(before)],
+            "n_keys": [len(firsts) - len(before)],
+        }
+    )
 
 
-def _latest_rows_per_key(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _latest_rows_of_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per (station, day): keep the latest row of each (stop code, category); emit the day's totals."""
-    chunks = (pdf[LATEST_KEYS + _ROW_COLS] for pdf in batches)
-    latest = _reduce_chunks([*_state_frame(state, LATEST_KEYS), *chunks], LATEST_KEYS, "last")
-    _save_state(state, latest, LATEST_KEYS)
-    measure = latest["NB_VALD"]
+    latest = _keep_one_row(_stored_rows(state), batches, LATEST_KEYS, "last")
+    _save_rows(state, latest)
     yield pd.DataFrame(
         {
             "ID_ZDC": [int(key[0])],
             "day": [key[1]],
-            "taps": [float(measure.sum(skipna=True))],
+            "taps": [_taps(latest)],
             "n_rows": [len(latest)],
-            "n_missing": [int(measure.isna().sum())],
+            "n_missing": [sum(measure is None for _, _, measure in latest.values())],
         }
     )
 
@@ -146,11 +139,15 @@ def combine_by_position(stream: DataFrame, keys: list[str], keep: str) -> DataFr
     return narrowed.mapInPandas(_combine(keys, keep), narrowed.schema)
 
 
-def station_first_row_totals(clean_stream: DataFrame) -> DataFrame:
-    """Streaming per-station totals over the first row of each (day, category)."""
+def station_total_changes(clean_stream: DataFrame) -> DataFrame:
+    """What each batch adds to the stations' totals over the first row of each (day, category).
+
+    One row per (station, day) that the batch touches; a first row that arrives late takes the
+    place of the row counted before, so a change can be negative.
+    """
     combined = combine_by_position(clean_stream, ["ID_ZDC", *FIRST_KEYS], "first")
-    return combined.groupBy("ID_ZDC").applyInPandasWithState(
-        _first_rows_per_key,
+    return combined.groupBy("ID_ZDC", "JOUR").applyInPandasWithState(
+        _first_rows_of_day,
         STATION_TOTALS_SCHEMA,
         FIRST_ROWS_STATE,
         "update",
@@ -187,7 +184,8 @@ def latest_per_key(log: DataFrame, keys: list[str], values: list[str]) -> DataFr
 class UpdateLog:
     """Per-batch updates of keyed values: an append-only log plus periodic snapshots.
 
-    Every ``compact_every`` batches the latest value of every key is written
+    An update holds a key's new values or, with ``additive``, what they gain.
+    Every ``compact_every`` batches the current value of every key is written
     as a snapshot; the current state is the newest snapshot plus the log
     partitions after it (partition pruning on ``batch_id``), so reading it
     does not grow with the age of the stream. Both writes replace their own
@@ -199,6 +197,7 @@ class UpdateLog:
     keys: list[str]
     values: list[str]
     compact_every: int | None = None
+    additive: bool = False
 
     @property
     def log_path(self) -> str:
@@ -208,7 +207,14 @@ class UpdateLog:
     def snapshot_path(self) -> str:
         return f"{self.path}/snapshots"
 
+    def _merge(self, log: DataFrame) -> DataFrame:
+        if self.additive:
+            return log.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
+        return latest_per_key(log, self.keys, self.values)
+
     def append(self, df: DataFrame, batch_id: int) -> None:
+        if self.additive:
+            df = self._merge(df)
         _append_batch(self.log_path)(df, batch_id)
         every = self.compact_every or COMPACT_EVERY
         if batch_id > 0 and batch_id % every == 0:
@@ -222,7 +228,7 @@ class UpdateLog:
             )
 
     def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """Latest value per key, counting batches up to ``upto`` (all when None)."""
+        """Current values per key, counting batches up to ``upto`` (all when None)."""
         snaps = read_parquet_or_empty(spark, self.snapshot_path, self.schema + ", upto bigint")
         log = read_parquet_or_empty(spark, self.log_path, self.schema + ", batch_id bigint")
         if upto is not None:
@@ -232,15 +238,20 @@ class UpdateLog:
         if newest is not None:
             base = snaps.where(F.col("upto") == newest).withColumnRenamed("upto", "batch_id")
             log = base.unionByName(log.where(F.col("batch_id") > newest))
-        return latest_per_key(log, self.keys, self.values)
+        return self._merge(log)
+
+
+def station_totals_log(out: str) -> UpdateLog:
+    """The stations' running totals, stored under the output folder of a stream."""
+    return UpdateLog(f"{out}/updates", STATION_TOTALS_SCHEMA, ["ID_ZDC"], ["total_validations", "n_keys"], additive=True)
 
 
 def stream_station_totals(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Job: keep per-station totals up to date as tap rows arrive; return the final totals."""
     checkpoint, out = stream_folders(spark, data_dir, "station_totals")
     clean = clean_tap_counts(stream_table(spark, data_dir, tables.TAP_COUNTS), period)
-    updates = UpdateLog(f"{out}/updates", STATION_TOTALS_SCHEMA, ["ID_ZDC"], ["total_validations", "n_keys"])
-    run_to_end(station_first_row_totals(clean), checkpoint, updates.append, "update")
+    updates = station_totals_log(out)
+    run_to_end(station_total_changes(clean), checkpoint, updates.append, "update")
     return updates.current(spark)
 
 
@@ -251,7 +262,7 @@ def stream_daily_taps(spark: SparkSession, data_dir: str, period: str = DEFAULT_
     dated = clean.withColumn("day", parse_day("JOUR")).where(F.col("day").isNotNull())
     combined = combine_by_position(dated, ["ID_ZDC", "day", *LATEST_KEYS], "last")
     daily = combined.groupBy("ID_ZDC", "day").applyInPandasWithState(
-        _latest_rows_per_key, DAILY_SCHEMA, LATEST_ROWS_STATE, "update", GroupStateTimeout.NoTimeout
+        _latest_rows_of_day, DAILY_SCHEMA, LATEST_ROWS_STATE, "update", GroupStateTimeout.NoTimeout
     )
     updates = UpdateLog(f"{out}/updates", DAILY_SCHEMA, ["ID_ZDC", "day"], ["taps", "n_rows", "n_missing"])
     run_to_end(daily, checkpoint, updates.append, "update")
@@ -270,7 +281,7 @@ def stream_priority_ranking(spark: SparkSession, data_dir: str, period: str = DE
     ).cache()
     clean = clean_tap_counts(stream_table(spark, data_dir, tables.TAP_COUNTS), period)
     ranked_only = clean.join(broadcast_if_bounded(worst.select("ID_ZDC")), "ID_ZDC", "left_semi")
-    updates = UpdateLog(f"{out}/updates", STATION_TOTALS_SCHEMA, ["ID_ZDC"], ["total_validations", "n_keys"])
+    updates = station_totals_log(out)
     ranking_path = f"{out}/ranking"
 
     def sink(df: DataFrame, batch_id: int) -> None:
@@ -280,7 +291,7 @@ def stream_priority_ranking(spark: SparkSession, data_dir: str, period: str = DE
         ranking.select(*GOLD_COLUMNS).write.mode("overwrite").parquet(ranking_path)
 
     try:
-        run_to_end(station_first_row_totals(ranked_only), checkpoint, sink, "update")
+        run_to_end(station_total_changes(ranked_only), checkpoint, sink, "update")
     finally:
         worst.unpersist()
     empty = "ID_ZDC bigint, score_pmr bigint, score_pmr_label string, zdaname string, zdatown string, " \
