@@ -18,14 +18,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from stepfree.plans import (
+    accounting,
     approx,
     areas,
     dashboard,
     evolution,
+    forecast,
     gold,
     ingest,
     landing,
     profiles,
+    publishing,
     quality,
     reports,
     silver,
@@ -78,6 +81,12 @@ JOBS: dict[str, Job] = {
     "monthly_taps_by_level": evolution.monthly_taps_by_level,
     "run_quality_report": reports.run_quality_report,
     "build_tap_summaries": reports.build_tap_summaries,
+    "account_for_tap_rows": accounting.account_for_tap_rows,
+    "recover_station_ids": accounting.recover_station_ids,
+    "build_area_reference": areas.build_area_reference,
+    "forecast_station_taps": forecast.forecast_station_taps,
+    "publish_checked_ranking": publishing.publish_checked_ranking,
+    "record_run_lineage": publishing.record_run_lineage,
     "station_daily_taps": traffic.station_daily_taps,
     "station_monthly_taps": traffic.station_monthly_taps,
     "weekday_profile": traffic.weekday_profile,

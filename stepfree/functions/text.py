@@ -44,6 +44,31 @@ def name_key(col: Column | str) -> Column:
     return _name_key(as_col(col))
 
 
+@F.pandas_udf(T.StringType())
+def _plain_label(values: pd.Series) -> pd.Series:
+    def plain(text):
+        letters = unicodedata.normalize("NFD", text.upper())
+        bare = "".join(c for c in letters if not unicodedata.combining(c))
+        return " ".join(unicodedata.normalize("NFC", bare).split()) or None
+
+    return values.map(plain, na_action="ignore")
+
+
+def plain_label(col: Column | str) -> Column:
+    """Capitals without accents, white space trimmed and reduced to single spaces; null if empty."""
+    return _plain_label(as_col(col))
+
+
+@F.pandas_udf(T.StringType())
+def _tidy_name(values: pd.Series) -> pd.Series:
+    return values.map(lambda text: unicodedata.normalize("NFC", text).strip() or None, na_action="ignore")
+
+
+def tidy_name(col: Column | str) -> Column:
+    """Unicode NFC without white space at either end; null if nothing is left."""
+    return _tidy_name(as_col(col))
+
+
 def thousands(col: Column | str) -> Column:
     """Integer with ',' between groups of three digits: 48366 -> '48,366'."""
     return F.format_number(as_col(col).cast("bigint"), 0)

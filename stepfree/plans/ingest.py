@@ -263,13 +263,28 @@ def snapshot_inputs(areas: DataFrame, ratings: DataFrame) -> tuple[DataFrame, Da
     return a, r
 
 
-def refresh_all_layers(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Half-yearly run: landed objects to Bronze, then Silver and Gold; returns Gold."""
+@dataclass
+class RefreshRun:
+    """What a half-yearly run wrote: the Bronze taps, the ranking, and the rows of its other datasets."""
+
+    taps: DataFrame
+    gold: DataFrame
+    rows: dict[str, int]
+
+
+def run_refresh(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> RefreshRun:
+    """Take all landed objects to Bronze, then build Silver and Gold from them."""
     landed = tables.landed_files(spark, data_dir)
     bronze_path = bronze_location(spark, data_dir, "refresh")
     write_bronze(archives.bronze_rows(landed), bronze_path)
     snap = run_snapshot_ingest(spark, landed, layer_path(spark, data_dir, "bronze", "refresh", "snapshots"))
     areas, ratings = snapshot_inputs(snap.areas, snap.ratings)
-    taps = bronze_taps_for_ranking(read_bronze(spark, bronze_path))
-    run = write_silver_and_gold(spark, Inputs(taps, areas, ratings), data_dir, period, label="refresh")
-    return run.gold
+    bronze = read_bronze(spark, bronze_path)
+    run = write_silver_and_gold(spark, Inputs(bronze_taps_for_ranking(bronze), areas, ratings), data_dir, period, label="refresh")
+    rows = {name: report.rows for name, (report, _) in snap.reports.items()} | {r.layer: r.rows for r in run.reports}
+    return RefreshRun(bronze, run.gold, rows)
+
+
+def refresh_all_layers(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Half-yearly run: landed objects to Bronze, then Silver and Gold; returns Gold."""
+    return run_refresh(spark, data_dir, period).gold

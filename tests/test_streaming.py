@@ -67,6 +67,15 @@ def test_station_totals_survive_restart(spark, sf_small, stream_dir, one_file_pe
     assert [r.upto for r in snapshots] == [2]
 
 
+def test_state_covers_one_day_of_a_station(spark, sf_small, stream_dir, one_file_per_batch):
+    split_taps(sf_small, stream_dir, list(range(CHUNKS)))
+    stream_taps.stream_station_totals(spark, stream_dir)
+    checkpoint, _ = stream_folders(spark, stream_dir, "station_totals")
+    state = spark.read.format("statestore").load(checkpoint)
+    clean = clean_tap_counts(spark.read.parquet(f"{sf_small}/tap_counts.parquet"))
+    assert state.count() == clean.select("ID_ZDC", "JOUR").distinct().count()
+
+
 def test_daily_taps_take_late_corrections(spark, sf_small, stream_dir, one_file_per_batch):
     split_taps(sf_small, stream_dir, [3, 0])
     stream_taps.stream_daily_taps(spark, stream_dir)
