@@ -55,8 +55,13 @@ def _plain_label(values: pd.Series) -> pd.Series:
 
 
 def plain_label(col: Column | str) -> Column:
-    """Capitals without accents, white space trimmed and reduced to single spaces; null if empty."""
-    return _plain_label(as_col(col))
+    """Capitals without accents, white space trimmed and reduced to single spaces; null if empty.
+
+    Callers reduce their texts to distinct ones first. The function is marked as
+    nondeterministic, since Spark would else move filters on its result, and with them
+    the function itself, below that step.
+    """
+    return _plain_label.asNondeterministic()(as_col(col))
 
 
 @F.pandas_udf(T.StringType())
