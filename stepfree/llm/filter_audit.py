@@ -15,7 +15,8 @@ from itertools import combinations, permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stepfree.llm.common import attach_groups, durable, let, stored, text_or_empty, words
+from stepfree.llm.common import attach_groups, durable, let, text_or_empty, words
+from stepfree.session import stored
 
 COUNTS = ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost")
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from stepfree.llm.common import HEAVY_SHARE, attach_groups, durable, text_or_empty
 from stepfree.llm.shingles import SizeClasses, parities, shingle_set
 from stepfree.operators.components import component_roots
+from stepfree.session import stored
 
 #: Documents of a region that all its documents are compared with in one round.
 PIVOTS = 512
@@ -240,7 +241,7 @@ def join_regions(sets: DataFrame, least: tuple[int, int]) -> DataFrame:
         found = compare_with_pivots(active, sets.join(chosen.select("key"), "key", "left_semi"), least)
         links = durable(found if links is None else links.union(found))
         linked = component_roots(links).select(F.col("node").alias("key"), F.col("component").alias("joined"))
-        state = durable(
+        state = stored(
             state.join(linked, "key", "left").join(chosen.select("key", F.lit(True).alias("pivot")), "key", "left")
             .select("region", "key", F.coalesce("joined", "key").alias("component"), (F.col("compared") | F.col("pivot").isNotNull()).alias("compared"))
         )

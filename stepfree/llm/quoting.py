@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from stepfree.llm.common import SPACE_CHARS, SPACES, durable, stored, text_or_empty
+from stepfree.llm.common import SPACE_CHARS, SPACES, durable, text_or_empty
+from stepfree.session import stored
 
 #: Marks of quotation at the start of a line, one for each level.
 _MARKS = r"^(?:[ \t]*>)+[ \t]?"

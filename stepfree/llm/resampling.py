@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepfree.llm.common import durable, stored, text_or_empty
+from stepfree.llm.common import durable, text_or_empty
 from stepfree.operators.ranking import global_row_number
+from stepfree.session import stored
 
 BUCKETS = 10_000
 #: Documents with fewer words are never drawn.

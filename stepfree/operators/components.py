@@ -4,7 +4,7 @@ In every round each node merges into the neighbour (or itself) with the most lin
 links between merged nodes disappear: a hub takes in all around it at once. Among equals,
 as along a chain, an order shuffled anew decides, so a constant share of the nodes goes
 in each round and n linked nodes take about log(n) rounds. The loop ends when no link is
-left. The merges and links of each round are checkpointed to the session's checkpoint
+left. The merges and links of each round are written to the session's checkpoint
 folder, so a lost executor does not replay every round; nodes follow all merges at the end.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stepfree.session import checkpoint_root
+from stepfree.session import checkpoint_root, stored
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     links = links.where("a <> b").select("a", "b")
-    links = links.union(links.select("b", "a")).distinct().checkpoint()
+    links = stored(links.union(links.select("b", "a")).distinct())
     roots = links.select(F.col("a").alias("node")).distinct().withColumn("root", F.col("node"))
     turn = 0
     while not links.isEmpty():
@@ -36,11 +36,11 @@ def component_roots(links: DataFrame) -> DataFrame:
         )
         roots = roots.join(merged, "root", "left").select("node", F.coalesce("into", "root").alias("root"))
         ends = [merged.select(F.col("root").alias(c), F.col("into").alias(f"new_{c}")) for c in ("a", "b")]
-        links = (
+        links = stored(
             links.join(ends[0], "a").join(ends[1], "b").where("new_a <> new_b")
-            .select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct().checkpoint()
+            .select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct()
         )
-    roots = roots.checkpoint()
+    roots = stored(roots)
     smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
     return roots.join(smallest, "root").select("node", "component")
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stepfree.operators import quantiles
-from stepfree.operators.components import connected_components
+from stepfree.operators.components import component_roots, connected_components
 from stepfree.operators.ranking import global_row_number, row_rank
 from stepfree.operators.relational import broadcast_if_bounded
 
@@ -80,3 +80,10 @@ def test_long_chain_is_one_component(spark):
     nodes = spark.range(300).select(F.col("id").alias("node"))
     pairs = spark.range(299).select(F.col("id").alias("grp"), F.explode(F.array("id", F.col("id") + 1)).alias("node"))
     assert {r[:] for r in connected_components(nodes, pairs).select("component", "component_size").distinct().collect()} == {(0, 300)}
+
+
+def test_estimated_size_does_not_grow_with_each_round(spark):
+    chain = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    roots = component_roots(chain)
+    assert roots.groupBy("component").count().collect() == [(0, 301)]
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**12
