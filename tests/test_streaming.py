@@ -101,3 +101,11 @@ def test_quarantine_and_dedup_streams(spark, sf_small, stream_dir, one_file_per_
     taps = spark.read.parquet(f"{sf_small}/tap_counts.parquet")
     assert deduped.count() == taps.select("src_file", "src_row").distinct().count()
     assert same_rows(deduped, taps.dropDuplicates(["src_file", "src_row"]))
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf_small, stream_dir, one_file_per_batch):
+    taps = spark.read.parquet(f"{sf_small}/tap_counts.parquet")
+    taps.where("src_row % 2 = 0").repartition(2).write.parquet(f"{stream_dir}/tap_counts.parquet")
+    stream_taps.stream_dedup_rows(spark, stream_dir)
+    taps.where("src_row % 2 = 1").write.parquet(f"{stream_dir}/tap_counts-late.parquet")
+    assert same_rows(stream_taps.stream_dedup_rows(spark, stream_dir), taps.dropDuplicates(["src_file", "src_row"]))
