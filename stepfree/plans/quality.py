@@ -291,45 +291,26 @@ def station_rating_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tap file and station seen in it: days of the file's period with no row of the station.
 
-    A gap points at gates that were down or counts that were lost. The
-    calendar is one row per (file, station, day of the period), bounded by
-    stations times days; present days are reduced to distinct (file,
-    station, day) before the anti-join.
+    A gap points at gates that were down or counts that were lost. Rows are
+    first reduced to distinct day texts per (file, station), then parsed. The
+    filter on their count keeps Spark from merging the two steps into one that
+    parses every row. The days of one station in one file fit in a set.
     """
-    start, end = file_period_bounds("src_file")
-    rows = (
-        tables.tap_counts(spark, data_dir)
+    texts = (
+        tables.read_table(spark, data_dir, tables.TAP_COUNTS)
         .where(F.col("ID_ZDC").isNotNull() & ~F.isnan("ID_ZDC"))
-        .select(
-            "src_file",
-            integral_id("ID_ZDC").alias("ID_ZDC"),
-            parse_day("JOUR").alias("day"),
-            start.alias("period_start"),
-            end.alias("period_end"),
-        )
-        .where(F.col("period_start").isNotNull())
-    )
-    keys = ["src_file", "ID_ZDC"]
-    stations = rows.groupBy(*keys).agg(
-        F.min("period_start").alias("period_start"), F.min("period_end").alias("period_end")
+        .groupBy("src_file", "ID_ZDC", "JOUR")
+        .agg(F.count("*").alias("n_rows"))
+        .where("n_rows > 0")
     )
-    present = (
-        rows.where(F.col("day").between(F.col("period_start"), F.col("period_end")))
-        .select(*keys, "day")
-        .distinct()
-    )
-    calendar = stations.select(*keys, F.explode(F.sequence("period_start", "period_end")).alias("day"))
-    missing = calendar.join(present, [*keys, "day"], "left_anti").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_days_missing"), F.min("day").alias("first_missing")
-    )
-    seen = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_days_present"))
-    return (
-        stations.join(seen, keys, "left")
-        .join(missing, keys, "left")
-        .select(
-            *keys,
-            F.coalesce(F.col("n_days_present"), F.lit(0)).cast("bigint").alias("n_days_present"),
-            F.coalesce(F.col("n_days_missing"), F.lit(0)).cast("bigint").alias("n_days_missing"),
-            "first_missing",
-        )
+    stations = texts.groupBy("src_file", "ID_ZDC").agg(F.collect_set(parse_day("JOUR")).alias("days"))
+    start, end = file_period_bounds("src_file")
+    period = F.sequence(start, end)
+    missing = F.array_except(period, "days")
+    return stations.where(missing.isNotNull()).select(
+        "src_file",
+        integral_id("ID_ZDC").alias("ID_ZDC"),
+        F.size(F.array_intersect(period, "days")).cast("bigint").alias("n_days_present"),
+        F.size(missing).cast("bigint").alias("n_days_missing"),
+        F.array_min(missing).alias("first_missing"),
     )

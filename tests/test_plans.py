@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from stepfree.operators.cleaning import period_rows
-from stepfree.plans import gold, ingest, profiles, silver, traffic
+from stepfree.plans import gold, ingest, profiles, quality, silver, traffic
 from stepfree.sources import archives
 
 from .test_archives import T1, landed, make_zip, member_bytes
@@ -59,3 +59,7 @@ def test_period_read_of_bronze_prunes_member_partitions(spark, scratch):
     plan = physical(period)
     assert "PartitionFilters: [" in plan and "Contains(src_file" in plan
     assert {r.src_file for r in period.collect()} == {"2024_S1_NB_FER.parquet"}
+
+
+def test_station_gaps_read_the_taps_once(spark, sf_medium):
+    assert physical(quality.station_day_gaps(spark, sf_medium)).count("FileScan parquet") == 1
