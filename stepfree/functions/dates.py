@@ -13,21 +13,22 @@ from pyspark.sql import functions as F
 
 from stepfree.functions.common import as_col
 
-ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DMY_DAY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DMY_DAY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 FILE_PERIOD = r"([0-9]{4})_(S[12]|T[1-4])_NB_FER"
 
 
 def iso_day(col: Column | str) -> Column:
     """Date for a real ``YYYY-MM-DD`` text, else null."""
     c = as_col(col)
-    return F.when(c.rlike(ISO_DAY), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DAY), c.try_cast("date"))
 
 
 def dmy_day(col: Column | str) -> Column:
     """Date for a real ``DD/MM/YYYY`` text, else null."""
     c = as_col(col)
-    return F.when(c.rlike(DMY_DAY), F.try_to_date(c, "dd/MM/yyyy"))
+    iso = F.concat_ws("-", c.substr(7, 4), c.substr(4, 2), c.substr(1, 2))
+    return F.when(c.rlike(DMY_DAY), iso.try_cast("date"))
 
 
 def parse_day(col: Column | str) -> Column:

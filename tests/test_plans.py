@@ -63,3 +63,8 @@ def test_period_read_of_bronze_prunes_member_partitions(spark, scratch):
 
 def test_station_gaps_read_the_taps_once(spark, sf_medium):
     assert physical(quality.station_day_gaps(spark, sf_medium)).count("FileScan parquet") == 1
+
+
+def test_late_rows_are_found_without_parsing_each_row(spark, sf_medium):
+    plan = physical(quality.late_rows(spark, sf_medium))
+    assert "FileScan parquet" not in plan[plan.index("RLIKE"):]
