@@ -238,21 +238,22 @@ class ValidationRun:
 def run_validation(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> ValidationRun:
     """Job: split period rows into the clean table and the quarantine table.
 
-    One pass writes both, as the ``status=clean`` and ``status=quarantine``
-    partitions of one folder; counts per reason are observed during the write.
+    They are the ``status=clean`` and ``status=quarantine`` parts of one folder,
+    written one after the other: writing both at once would sort all rows by
+    status. Counts per reason are observed during the writes.
     """
-    verdicts = tap_row_verdicts(tables.tap_counts(spark, data_dir), period).withColumn(
-        "status", F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine"))
-    )
-    obs = Observation("verdicts")
-    observed = verdicts.observe(
-        obs,
-        F.count_if(F.col("valid")).alias("valid"),
-        *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS],
-    )
+    verdicts = tap_row_verdicts(tables.tap_counts(spark, data_dir), period)
     path = layer_path(spark, data_dir, "validated", period or ALL_PERIODS)
-    observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("status").parquet(path)
-    counts = {k: int(v) for k, v in obs.get.items()}
+    clean, quarantine = Observation("clean"), Observation("quarantine")
+    parts = {
+        "clean": verdicts.where("valid").observe(clean, F.count("*").alias("valid")),
+        "quarantine": verdicts.where("not valid").observe(
+            quarantine, *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS]
+        ),
+    }
+    for status, rows in parts.items():
+        rows.write.mode("overwrite").parquet(f"{path}/status={status}")
+    counts = {k: int(v) for k, v in (clean.get | quarantine.get).items()}
     written = spark.read.parquet(path)
     return ValidationRun(written, path, counts)
 

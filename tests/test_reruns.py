@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stepfree.functions.numbers import strict_integer
-from stepfree.plans import gold, ingest
+from stepfree.plans import gold, ingest, quality
 from stepfree.sources.snapshots import scan_json_records
-from stepfree.sources.tables import TAP_FIELDS
+from stepfree.sources.tables import TAP_COLUMNS, TAP_FIELDS
 
 
 @pytest.fixture()
@@ -93,3 +93,14 @@ def test_broken_snapshots_stop_the_job(spark, content):
 def test_integer_keys_end_with_the_text(spark):
     df = spark.createDataFrame([("71410",), ("71410\n",), ("71410.0",)], "k string")
     assert [r[0] for r in df.select(strict_integer("k")).collect()] == [71410, None, 71410]
+
+
+def test_validation_leaves_no_rows_of_an_earlier_run(spark, scratch):
+    for station, counts in ((None, {"valid": 0, "no_station": 1}), (7.0, {"valid": 1, "no_station": 0})):
+        row = ("2024_S1_NB_FER.txt", 1, "2024-01-01", "a", "b", "c", "d", station, "e", "5")
+        kinds = ["string", "long", *["string"] * 5, "double", "string", "string"]
+        schema = ", ".join(f"{c} {kind}" for c, kind in zip(TAP_COLUMNS, kinds, strict=True))
+        spark.createDataFrame([row], schema).write.mode("overwrite").parquet(f"{scratch}/tap_counts.parquet")
+        run = quality.run_validation(spark, scratch)
+        assert run.counts == counts | {"bad_day": 0, "bad_measure": 0}
+        assert run.verdicts.count() == 1
