@@ -1,31 +1,28 @@
 """Streaming jobs over arriving tap rows.
 
 Tap rows may arrive in any order, and a correction may land months after its
-day, so none of these jobs drops late rows with a watermark. Instead the
-state they keep is bounded by the business keys, not by the number of rows:
-
-* per (station, day), the first row (by source position) of each category;
-* per (station, day), the latest row of each (stop code, category).
-
-One state value covers one day of one station, so it does not grow with the
-station's history, and the days of a busy station are spread over all tasks.
-Totals over a station's days are kept as the sum of what each batch added.
-
-That state lives in Spark's state store (``applyInPandasWithState``), which
-is checkpointed with the query, so a restart resumes exactly where the last
-committed batch ended. Sinks are ``foreachBatch`` writers that replace the
-partition of their batch id, so a replayed batch never doubles output.
+day, so none of these jobs drops late rows with a watermark. The totals keep
+one state value per (station, day): the rows of that day which were the first
+(or latest) of their key in a block of arriving rows. A state value does not
+grow with the station's history, and the days of a busy station are spread
+over all tasks. The day's totals follow from it with column expressions.
+
+That state lives in Spark's state store, which is checkpointed with the query,
+so a restart resumes exactly where the last committed batch ended. Sinks are
+``foreachBatch`` writers that replace the partition of their batch id, so a
+replayed batch never doubles output.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stepfree.functions.dates import parse_day
 from stepfree.operators.cleaning import DEFAULT_PERIOD, clean_tap_counts
@@ -38,120 +35,78 @@ from stepfree.sources import tables
 from stepfree.sources.tables import read_parquet_or_empty
 from stepfree.streaming.common import run_to_end, stream_folders, stream_table
 
-FIRST_ROWS_STATE = "cat array<string>, file array<string>, row array<bigint>, val array<double>"
-LATEST_ROWS_STATE = (
-    "code array<string>, cat array<string>, file array<string>, row array<bigint>, val array<double>"
-)
-STATION_TOTALS_SCHEMA = "ID_ZDC bigint, total_validations double, n_keys bigint"
+STATION_DAYS_SCHEMA = "ID_ZDC bigint, JOUR string, total_validations double, n_keys bigint"
 DAILY_SCHEMA = "ID_ZDC bigint, day date, taps double, n_rows bigint, n_missing bigint"
 
-
-FIRST_KEYS = ["JOUR", "CATEGORIE_TITRE"]
 LATEST_KEYS = ["CODE_STIF_ARRET", "CATEGORIE_TITRE"]
 
+# Arriving rows that a task reduces to one row per key at a time.
+COMBINE_ROWS = 250_000
 
-def _known(value):
-    """The value, or None for the NaN that stands for a missing one in pandas."""
-    return None if value != value else value
-
-
-def _stored_rows(state: GroupState) -> dict[tuple, tuple]:
-    """Rows kept by earlier batches: key to (file, row, measure)."""
-    if not state.exists:
-        return {}
-    *keys, files, rows, measures = state.get
-    places = zip(files, rows, map(_known, measures), strict=True)
-    return dict(zip(zip(*keys, strict=True), places, strict=True))
-
-
-def _keep_one_row(kept: dict, batches: Iterator[pd.DataFrame], keys: list[str], keep: str) -> dict[tuple, tuple]:
-    """Fold arriving rows into ``kept``, leaving the first or last row of each key by position."""
-    kept = dict(kept)
-    for pdf in batches:
-        for *key, file, row, measure in zip(*[pdf[c] for c in [*keys, "src_file", "src_row", "NB_VALD"]], strict=True):
-            key = tuple(map(_known, key))
-            old = kept.get(key)
-            if old is None or ((file, row) < old[:2]) == (keep == "first"):
-                kept[key] = (file, int(row), _known(measure))
-    return kept
 
-
-def _save_rows(state: GroupState, kept: dict[tuple, tuple]) -> None:
-    state.update(tuple([list(c) for c in (*zip(*kept, strict=True), *zip(*kept.values(), strict=True))]))
-
-
-def _taps(kept: dict[tuple, tuple]) -> float:
-    return float(sum(measure or 0.0 for _, _, measure in kept.values()))
-
-
-def _first_rows_of_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (station, day): keep the first row of each category; emit what the station's total gains."""
-    before = _stored_rows(state)
-    firsts = _keep_one_row(before, batches, ["CATEGORIE_TITRE"], "first")
-    _save_rows(state, firsts)
-    yield pd.DataFrame(
-        {
-            "ID_ZDC": [int(key[0])],
-            "total_validations": [_taps(firsts) - _taps(before)],
-            "n_keys": [len(firsts) - len(before)],
-        }
-    )
-
-
-def _latest_rows_of_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (station, day): keep the latest row of each (stop code, category); emit the day's totals."""
-    latest = _keep_one_row(_stored_rows(state), batches, LATEST_KEYS, "last")
-    _save_rows(state, latest)
-    yield pd.DataFrame(
-        {
-            "ID_ZDC": [int(key[0])],
-            "day": [key[1]],
-            "taps": [_taps(latest)],
-            "n_rows": [len(latest)],
-            "n_missing": [sum(measure is None for _, _, measure in latest.values())],
-        }
-    )
+def _blocks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """The batches joined into tables of about ``n_rows`` rows."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= n_rows:
+            yield pa.Table.from_batches(held)
+            held, n = [], 0
+    if n:
+        yield pa.Table.from_batches(held)
 
 
 def _combine(keys: list[str], keep: str):
-    """Per partition, keep one row per key (first or last by position): a map-side combine."""
+    """Per block of rows, keep one row per key (first or last by position): a map-side combine."""
+    pick = "min" if keep == "first" else "max"
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
-        for pdf in batches:
-            merged = pdf if kept is None else pd.concat([kept, pdf], ignore_index=True)
-            kept = merged.sort_values(["src_file", "src_row"], kind="mergesort").drop_duplicates(keys, keep=keep)
-        if kept is not None:
-            yield kept
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, COMBINE_ROWS):
+            rows = block.sort_by([("src_file", "ascending"), ("src_row", "ascending")])
+            numbered = rows.select(keys).append_column("place", pa.array(range(len(rows)), pa.int64()))
+            kept = numbered.group_by(keys).aggregate([("place", pick)])
+            yield from rows.take(kept[f"place_{pick}"]).to_batches()
 
     return run
 
 
 def combine_by_position(stream: DataFrame, keys: list[str], keep: str) -> DataFrame:
-    """Reduce each partition of a micro-batch to one row per key before the keyed state.
+    """Reduce the rows of a micro-batch, block by block, to one row per key before the keyed state.
 
     Like the partial aggregation of a batch group-by: a station holding a
     large share of the rows reaches its state task as at most one row per
-    key and partition.
+    key and block.
     """
     cols = [*keys, "src_file", "src_row", "NB_VALD"]
     narrowed = stream.select(*cols)
-    return narrowed.mapInPandas(_combine(keys, keep), narrowed.schema)
+    return narrowed.mapInArrow(_combine(keys, keep), narrowed.schema)
 
 
-def station_total_changes(clean_stream: DataFrame) -> DataFrame:
-    """What each batch adds to the stations' totals over the first row of each (day, category).
+def rows_of_day(stream: DataFrame, day: str, keys: list[str], keep: str) -> DataFrame:
+    """Per (station, day) that a batch touches, ``rows``: the first or last row of each key so far."""
+    combined = combine_by_position(stream, ["ID_ZDC", day, *keys], keep)
+    # sorted by key, then by position: the row to keep opens or closes the run of its key
+    arrived = F.sort_array(F.collect_set(F.struct(*keys, "src_file", "src_row", "NB_VALD")))
+    days = combined.groupBy("ID_ZDC", day).agg(arrived.alias("arrived"))
+    step = -1 if keep == "first" else 1
 
-    One row per (station, day) that the batch touches; a first row that arrives late takes the
-    place of the row counted before, so a change can be negative.
-    """
-    combined = combine_by_position(clean_stream, ["ID_ZDC", *FIRST_KEYS], "first")
-    return combined.groupBy("ID_ZDC", "JOUR").applyInPandasWithState(
-        _first_rows_of_day,
-        STATION_TOTALS_SCHEMA,
-        FIRST_ROWS_STATE,
-        "update",
-        GroupStateTimeout.NoTimeout,
+    def at_edge(row: Column, i: Column) -> Column:
+        beside = F.get("arrived", i + step)
+        return reduce(or_, [~row[k].eqNullSafe(beside[k]) for k in keys], beside.isNull())
+
+    return days.select("ID_ZDC", day, F.filter("arrived", at_edge).alias("rows"))
+
+
+def _taps(rows: str) -> Column:
+    """Sum of the rows' measures, missing ones adding 0."""
+    return F.aggregate(rows, F.lit(0.0), lambda total, row: total + F.coalesce(row["NB_VALD"], F.lit(0.0)))
+
+
+def station_day_totals(clean_stream: DataFrame) -> DataFrame:
+    """Totals of each (station, day) that a batch touches, over the first row of each category."""
+    return rows_of_day(clean_stream, "JOUR", ["CATEGORIE_TITRE"], "first").select(
+        "ID_ZDC", "JOUR", _taps("rows").alias("total_validations"), F.size("rows").cast("bigint").alias("n_keys")
     )
 
 
@@ -184,7 +139,6 @@ def latest_per_key(log: DataFrame, keys: list[str], values: list[str]) -> DataFr
 class UpdateLog:
     """Per-batch updates of keyed values: an append-only log plus periodic snapshots.
 
-    An update holds a key's new values or, with ``additive``, what they gain.
     Every ``compact_every`` batches the current value of every key is written
     as a snapshot; the current state is the newest snapshot plus the log
     partitions after it (partition pruning on ``batch_id``), so reading it
@@ -197,7 +151,6 @@ class UpdateLog:
     keys: list[str]
     values: list[str]
     compact_every: int | None = None
-    additive: bool = False
 
     @property
     def log_path(self) -> str:
@@ -207,14 +160,7 @@ class UpdateLog:
     def snapshot_path(self) -> str:
         return f"{self.path}/snapshots"
 
-    def _merge(self, log: DataFrame) -> DataFrame:
-        if self.additive:
-            return log.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
-        return latest_per_key(log, self.keys, self.values)
-
     def append(self, df: DataFrame, batch_id: int) -> None:
-        if self.additive:
-            df = self._merge(df)
         _append_batch(self.log_path)(df, batch_id)
         every = self.compact_every or COMPACT_EVERY
         if batch_id > 0 and batch_id % every == 0:
@@ -238,21 +184,27 @@ class UpdateLog:
         if newest is not None:
             base = snaps.where(F.col("upto") == newest).withColumnRenamed("upto", "batch_id")
             log = base.unionByName(log.where(F.col("batch_id") > newest))
-        return self._merge(log)
+        return latest_per_key(log, self.keys, self.values)
 
 
-def station_totals_log(out: str) -> UpdateLog:
-    """The stations' running totals, stored under the output folder of a stream."""
-    return UpdateLog(f"{out}/updates", STATION_TOTALS_SCHEMA, ["ID_ZDC"], ["total_validations", "n_keys"], additive=True)
+def station_days_log(out: str) -> UpdateLog:
+    """The stations' totals of each day, stored under the output folder of a stream."""
+    return UpdateLog(f"{out}/updates", STATION_DAYS_SCHEMA, ["ID_ZDC", "JOUR"], ["total_validations", "n_keys"])
+
+
+def totals_so_far(spark: SparkSession, station_days: UpdateLog) -> DataFrame:
+    """The stations' totals over all days that have arrived."""
+    totals = [F.sum(v).alias(v) for v in station_days.values]
+    return station_days.current(spark).groupBy("ID_ZDC").agg(*totals)
 
 
 def stream_station_totals(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Job: keep per-station totals up to date as tap rows arrive; return the final totals."""
     checkpoint, out = stream_folders(spark, data_dir, "station_totals")
     clean = clean_tap_counts(stream_table(spark, data_dir, tables.TAP_COUNTS), period)
-    updates = station_totals_log(out)
-    run_to_end(station_total_changes(clean), checkpoint, updates.append, "update")
-    return updates.current(spark)
+    updates = station_days_log(out)
+    run_to_end(station_day_totals(clean), checkpoint, updates.append, "update")
+    return totals_so_far(spark, updates)
 
 
 def stream_daily_taps(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -260,9 +212,12 @@ def stream_daily_taps(spark: SparkSession, data_dir: str, period: str = DEFAULT_
     checkpoint, out = stream_folders(spark, data_dir, "daily_taps")
     clean = clean_tap_counts(stream_table(spark, data_dir, tables.TAP_COUNTS), period)
     dated = clean.withColumn("day", parse_day("JOUR")).where(F.col("day").isNotNull())
-    combined = combine_by_position(dated, ["ID_ZDC", "day", *LATEST_KEYS], "last")
-    daily = combined.groupBy("ID_ZDC", "day").applyInPandasWithState(
-        _latest_rows_of_day, DAILY_SCHEMA, LATEST_ROWS_STATE, "update", GroupStateTimeout.NoTimeout
+    daily = rows_of_day(dated, "day", LATEST_KEYS, "last").select(
+        "ID_ZDC",
+        "day",
+        _taps("rows").alias("taps"),
+        F.size("rows").cast("bigint").alias("n_rows"),
+        F.size(F.filter("rows", lambda row: row["NB_VALD"].isNull())).cast("bigint").alias("n_missing"),
     )
     updates = UpdateLog(f"{out}/updates", DAILY_SCHEMA, ["ID_ZDC", "day"], ["taps", "n_rows", "n_missing"])
     run_to_end(daily, checkpoint, updates.append, "update")
@@ -281,17 +236,17 @@ def stream_priority_ranking(spark: SparkSession, data_dir: str, period: str = DE
     ).cache()
     clean = clean_tap_counts(stream_table(spark, data_dir, tables.TAP_COUNTS), period)
     ranked_only = clean.join(broadcast_if_bounded(worst.select("ID_ZDC")), "ID_ZDC", "left_semi")
-    updates = station_totals_log(out)
+    updates = station_days_log(out)
     ranking_path = f"{out}/ranking"
 
     def sink(df: DataFrame, batch_id: int) -> None:
         updates.append(df, batch_id)
-        totals = updates.current(df.sparkSession).select("ID_ZDC", "total_validations")
+        totals = totals_so_far(df.sparkSession, updates).select("ID_ZDC", "total_validations")
         ranking = global_row_number(worst.join(totals, "ID_ZDC"), "rank_priorite", priority_order())
         ranking.select(*GOLD_COLUMNS).write.mode("overwrite").parquet(ranking_path)
 
     try:
-        run_to_end(station_total_changes(ranked_only), checkpoint, sink, "update")
+        run_to_end(station_day_totals(ranked_only), checkpoint, sink, "update")
     finally:
         worst.unpersist()
     empty = "ID_ZDC bigint, score_pmr bigint, score_pmr_label string, zdaname string, zdatown string, " \

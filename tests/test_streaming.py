@@ -109,3 +109,26 @@ def test_streams_read_tables_stored_as_folders(spark, sf_small, stream_dir, one_
     stream_taps.stream_dedup_rows(spark, stream_dir)
     taps.where("src_row % 2 = 1").write.parquet(f"{stream_dir}/tap_counts-late.parquet")
     assert same_rows(stream_taps.stream_dedup_rows(spark, stream_dir), taps.dropDuplicates(["src_file", "src_row"]))
+
+
+@pytest.mark.parametrize("job", ["daily_taps"])
+def test_running_totals_scale_with_the_days_seen(spark, sf_small, stream_dir, job):
+    """State is merged by Spark's own aggregation, not a Python call per station and day, and lies on disk."""
+    split_taps(sf_small, stream_dir, [0, 1])
+    getattr(stream_taps, f"stream_{job}")(spark, stream_dir)
+    checkpoint, _ = stream_folders(spark, stream_dir, job)
+    operators = spark.read.format("state-metadata").load(checkpoint).collect()
+    assert [r.operatorName for r in operators] == ["stateStoreSave"]
+    assert any(name.endswith(".zip") for name in os.listdir(f"{checkpoint}/state/0/0"))
+
+
+@pytest.mark.parametrize("keep, places", [("first", {None: 1, "A": 4}), ("last", {None: 2, "A": 5})])
+def test_one_row_of_a_day_per_key(spark, keep, places):
+    taps = spark.createDataFrame(
+        [(7, None, None, "f", 2, 5.0), (7, None, None, "f", 1, None), (7, None, "A", "f", 5, 1.0)]
+        + [(7, None, "A", "f", 4, 2.0)] * 2,
+        "ID_ZDC bigint, day date, CATEGORIE_TITRE string, src_file string, src_row bigint, NB_VALD double",
+    )
+    (found,) = stream_taps.rows_of_day(taps.repartition(3), "day", ["CATEGORIE_TITRE"], keep).collect()
+    assert {r.CATEGORIE_TITRE: r.src_row for r in found.rows} == places
+    assert len(found.rows) == 2
