@@ -48,3 +48,11 @@ def test_latest_object_wins_even_when_it_lands_first(spark, scratch):
     assert Counter(final.collect()) == Counter(one_shot.collect())
     counts = Counter(r.src_file for r in final.collect())
     assert counts == {"2024_S1_NB_FER.parquet": 3, "2024_T3_NB_FER.parquet": 2}
+
+
+def test_objects_listed_in_a_folder_of_part_files(spark, scratch):
+    os.mkdir(f"{scratch}/landed_files.parquet")
+    objects = [("landing/a.zip", T1, make_zip({"2024_S1_NB_FER.txt": member_bytes("utf-8", lines=LINES)}))]
+    write_objects(f"{scratch}/landed_files.parquet", "a", objects, 1_700_000_000)
+    final = stream_landing.stream_ingest_landed_files(spark, scratch)
+    assert Counter(final.collect()) == Counter(archives.bronze_rows(landed(spark, objects)).select(*final.columns).collect())
