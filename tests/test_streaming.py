@@ -132,3 +132,10 @@ def test_one_row_of_a_day_per_key(spark, keep, places):
     (found,) = stream_taps.rows_of_day(taps.repartition(3), "day", ["CATEGORIE_TITRE"], keep).collect()
     assert {r.CATEGORIE_TITRE: r.src_row for r in found.rows} == places
     assert len(found.rows) == 2
+
+
+def test_quarantine_reads_a_table_stored_as_a_folder(spark, sf_small, stream_dir):
+    taps = spark.read.parquet(f"{sf_small}/tap_counts.parquet")
+    taps.repartition(3).write.parquet(f"{stream_dir}/tap_counts.parquet")
+    verdicts = stream_taps.stream_quarantine_taps(spark, stream_dir)
+    assert same_rows(verdicts, quality.validate_tap_rows(spark, sf_small))
