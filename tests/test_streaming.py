@@ -111,7 +111,7 @@ def test_streams_read_tables_stored_as_folders(spark, sf_small, stream_dir, one_
     assert same_rows(stream_taps.stream_dedup_rows(spark, stream_dir), taps.dropDuplicates(["src_file", "src_row"]))
 
 
-@pytest.mark.parametrize("job", ["daily_taps", "station_totals"])
+@pytest.mark.parametrize("job", ["daily_taps", "station_totals", "priority_ranking"])
 def test_running_totals_scale_with_the_days_seen(spark, sf_small, stream_dir, job):
     """State is merged by Spark's own aggregation, not a Python call per station and day, and lies on disk."""
     split_taps(sf_small, stream_dir, [0, 1])
